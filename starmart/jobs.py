@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import reports, star
-from starmart.sources.tables import read_staging
+from starmart.plans import analysis, quality, quantity, reports, snowflake, star
+from starmart.sources.tables import read_landing, read_manifest, read_staging
 
 
 def _star(spark: SparkSession, source_dir: str) -> star.Star:
@@ -117,3 +117,112 @@ def report_quality_rating_sales_correlation(spark: SparkSession, source_dir: str
 
 def report_quality_most_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_quality_most_reviews(_star(spark, source_dir))
+
+
+# --- further analyses ----------------------------------------------------------------------
+
+
+def period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.period_comparison(_star(spark, source_dir))
+
+
+def stores_by_city_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.stores_by_city_country(_star(spark, source_dir))
+
+
+def product_review_totals(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return analysis.product_review_totals(_star(spark, source_dir), k)
+
+
+def vendor_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.vendor_sales(read_staging(spark, source_dir))
+
+
+def monthly_trends_all_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.monthly_trends_all_formats(_star(spark, source_dir))
+
+
+def product_revenue_by_quantity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.product_revenue_by_quantity(read_staging(spark, source_dir))
+
+
+def seasonality_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.seasonality_by_month(_star(spark, source_dir))
+
+
+def rating_sales_correlation_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analysis.rating_sales_correlation_by_category(_star(spark, source_dir))
+
+
+# --- data quality --------------------------------------------------------------------------
+
+
+def star_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.star_key_check(_star(spark, source_dir))
+
+
+def source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.source_profile(read_staging(spark, source_dir))
+
+
+def key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.key_conflicts(read_staging(spark, source_dir))
+
+
+def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    staging = read_staging(spark, source_dir)
+    s = star.build_star(staging)
+    return quality.reconcile_layers(staging, s, reports.report_products_revenue_by_category(s))
+
+
+def staging_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.staging_validation(read_staging(spark, source_dir))
+
+
+def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.date_parse_failures(read_staging(spark, source_dir))
+
+
+def staging_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.staging_dedup(read_staging(spark, source_dir))
+
+
+def near_duplicate_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.near_duplicate_sales(read_staging(spark, source_dir))
+
+
+def extract_completeness_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.extract_completeness_check(
+        read_manifest(spark, source_dir), read_staging(spark, source_dir), read_landing(spark, source_dir)
+    )
+
+
+# --- second star model and snowflaking -----------------------------------------------------
+
+
+def quantity_dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity.quantity_dim_products(read_staging(spark, source_dir))
+
+
+def quantity_dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity.quantity_dim_customers(read_staging(spark, source_dir))
+
+
+def quantity_dim_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity.quantity_dim_stores(read_staging(spark, source_dir))
+
+
+def quantity_dim_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity.quantity_dim_suppliers(read_staging(spark, source_dir))
+
+
+def quantity_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity.quantity_fact_sales(read_staging(spark, source_dir))
+
+
+def snowflake_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snowflake.snowflake_categories(star.dim_products(read_staging(spark, source_dir)))
+
+
+def snowflake_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return snowflake.snowflake_countries(read_staging(spark, source_dir))
