@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans import analysis, quality, quantity, reports, snowflake, star
+from starmart.operators.ranking import serial_ids
+from starmart.plans import analysis, marts, quality, quantity, reports, snowflake, star
 from starmart.sources.tables import read_landing, read_manifest, read_staging
 
 
@@ -119,6 +120,39 @@ def report_quality_most_reviews(spark: SparkSession, source_dir: str) -> DataFra
     return reports.report_quality_most_reviews(_star(spark, source_dir))
 
 
+def fact_serial_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with its declared serial key: ids 1..n, fixed by row content."""
+    fact = star.fact_sales(read_staging(spark, source_dir))
+    return serial_ids(fact, "id")
+
+
+# --- consolidated marts --------------------------------------------------------------------
+
+
+def mart_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_products(_star(spark, source_dir))
+
+
+def mart_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_customers(_star(spark, source_dir))
+
+
+def mart_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_time(_star(spark, source_dir))
+
+
+def mart_stores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_stores(_star(spark, source_dir))
+
+
+def mart_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_suppliers(_star(spark, source_dir))
+
+
+def mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return marts.mart_quality(_star(spark, source_dir))
+
+
 # --- further analyses ----------------------------------------------------------------------
 
 
