@@ -7,10 +7,15 @@ root (see :func:`starmart.session.output_root`) and return the manifest read bac
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.ranking import serial_ids
-from starmart.plans import analysis, marts, quality, quantity, reports, snowflake, star
+from starmart.plans import analysis, marts, pipelines, quality, quantity, reports, snowflake, star
+from starmart.session import output_root
+from starmart.sources import landing, staging_load
+from starmart.sources.sinks import PathSink
 from starmart.sources.tables import read_landing, read_manifest, read_staging
 
 
@@ -18,6 +23,54 @@ def _star(spark: SparkSession, source_dir: str) -> star.Star:
     return star.build_star(read_staging(spark, source_dir))
 
 
+def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
+    """Where a writing job puts its tables for a given source folder, under the output root."""
+    tag = hashlib.sha1(source_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark).rstrip('/')}/{job}/{tag}"
+
+
+# --- loading landed files and writing the star and reports ---------------------------------
+
+
+def csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.csv_load(read_landing(spark, source_dir))
+
+
+def csv_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.csv_bad_records(read_landing(spark, source_dir))
+
+
+def incremental_file_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Append due landed files to a stored staging table and return that table.
+
+    The stored table starts as a copy of the source folder's staging table the first time;
+    later runs append only files staging does not yet hold, so rerunning changes nothing.
+    """
+    target = target_dir or output_dir(spark, "incremental_file_load", source_dir)
+    staging_path = target + "/staging"
+    if not staging_load._path_exists(spark, staging_path + "/_SUCCESS"):
+        read_staging(spark, source_dir).write.mode("overwrite").parquet(staging_path)
+    staging_load.append_due_files(spark, staging_path, read_landing(spark, source_dir), target + "/load_log")
+    return spark.read.parquet(staging_path)
+
+
+def build_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    sink = PathSink(target_dir or output_dir(spark, "build_star", source_dir))
+    return pipelines.build_star_job(read_staging(spark, source_dir), sink)
+
+
+def publish_reports(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    sink = PathSink(target_dir or output_dir(spark, "publish_reports", source_dir))
+    return pipelines.publish_reports_job(read_staging(spark, source_dir), sink)
+
+
+def full_refresh(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    sink = PathSink(target_dir or output_dir(spark, "full_refresh", source_dir))
+    staging = read_staging(spark, source_dir)
+    new_staging = staging_load.with_landed_files(staging, read_landing(spark, source_dir))
+    return pipelines.full_refresh_job(new_staging, sink)
+
+
 # --- star schema ---------------------------------------------------------------------------
 
 
