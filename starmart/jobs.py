@@ -10,9 +10,10 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators.ranking import serial_ids
-from starmart.plans import analysis, marts, pipelines, quality, quantity, reports, snowflake, star
+from starmart.plans import analysis, approximate, exports, marts, pipelines, quality, quantity, reports, snowflake, star
 from starmart.session import output_root
 from starmart.sources import landing, staging_load
 from starmart.sources.sinks import PathSink
@@ -206,6 +207,69 @@ def mart_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     return marts.mart_quality(_star(spark, source_dir))
 
 
+# --- export layouts ----------------------------------------------------------------------
+
+
+def export_wide_column(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Seller price report laid out by seller country, clustered by mean price; written and read back."""
+    rows = reports.report_suppliers_avg_price(_star(spark, source_dir))
+    cluster = [
+        F.col("avg_price").desc_nulls_last(),
+        F.col("orders_count").desc(),
+        F.col("supplier_name").asc_nulls_first(),
+        F.col("supplier_id").asc_nulls_first(),
+    ]
+    layout = exports.to_wide_column(rows, "seller_country", cluster)
+    path = (target_dir or output_dir(spark, "export_wide_column", source_dir)) + "/suppliers_avg_price"
+    exports.write_wide_column(layout, path)
+    return spark.read.parquet(path)
+
+
+def export_graph(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Products mart as product and category nodes and product-in-category edges."""
+    products = marts.mart_products(_star(spark, source_dir))
+    root = target_dir or output_dir(spark, "export_graph", source_dir)
+    exports.write_graph(exports.to_graph_nodes(products), exports.to_graph_edges(products), root)
+    nodes = spark.read.parquet(root + "/nodes")
+    edges = spark.read.parquet(root + "/edges")
+    return exports.graph_records(nodes, edges)
+
+
+def export_documents(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Customer mean-check report as one JSON document per customer; written and read back."""
+    report = reports.report_customers_avg_check(_star(spark, source_dir))
+    path = (target_dir or output_dir(spark, "export_documents", source_dir)) + "/customers_avg_check"
+    exports.write_documents(exports.to_documents(report, "customer_id"), path)
+    text = spark.read.text(path)
+    return text.select(F.get_json_object("value", "$._id").cast("bigint").alias("_id"), F.col("value").alias("document"))
+
+
+def export_key_value(
+    spark: SparkSession, source_dir: str, prefix: str = "report_customers_avg_check"
+) -> DataFrame:
+    report = reports.report_customers_avg_check(_star(spark, source_dir))
+    return exports.to_key_value(report, prefix, "customer_id")
+
+
+# --- approximate reports -------------------------------------------------------------------
+
+
+def approx_customers_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_customers_by_country(_star(spark, source_dir))
+
+
+def approx_store_check_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_store_check_percentiles(_star(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_top_products(read_staging(spark, source_dir))
+
+
+def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_source_profile(read_staging(spark, source_dir))
+
+
 # --- further analyses ----------------------------------------------------------------------
 
 
