@@ -13,7 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.ranking import serial_ids
-from starmart.plans import analysis, approximate, exports, marts, pipelines, quality, quantity, reports, snowflake, star
+from starmart.plans import (
+    analysis,
+    approximate,
+    customers,
+    exports,
+    marts,
+    pipelines,
+    quality,
+    quantity,
+    reports,
+    rollups,
+    snowflake,
+    star,
+)
 from starmart.session import output_root
 from starmart.sources import landing, staging_load
 from starmart.sources.sinks import PathSink
@@ -270,6 +283,22 @@ def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_source_profile(read_staging(spark, source_dir))
 
 
+# --- customer segmentation ---------------------------------------------------------------
+
+
+def customer_rfm_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_rfm_segments(read_staging(spark, source_dir))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_identity_clusters(read_staging(spark, source_dir))
+
+
+def customer_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    s = _star(spark, source_dir)
+    return customers.customer_kmeans_segments(customers.customer_features(rollups.customer_rollup(s.fact, s.customers)), k)
+
+
 # --- further analyses ----------------------------------------------------------------------
 
 
