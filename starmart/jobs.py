@@ -30,7 +30,8 @@ from starmart.plans import (
 from starmart.session import output_root
 from starmart.sources import landing, staging_load
 from starmart.sources.sinks import PathSink
-from starmart.sources.tables import read_landing, read_manifest, read_staging
+from starmart.sources.tables import LANDING, STAGING, read_landing, read_manifest, read_staging, table_path
+from starmart.streaming import ingest
 
 
 def _star(spark: SparkSession, source_dir: str) -> star.Star:
@@ -299,6 +300,48 @@ def customer_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5) -
     return customers.customer_kmeans_segments(customers.customer_features(rollups.customer_rollup(s.fact, s.customers)), k)
 
 
+# --- streaming -----------------------------------------------------------------------------
+
+
+def _stream(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None):
+    path = table_path(source_dir, table)
+    return ingest.stream_table(spark, path, spark.read.parquet(path).schema, max_files_per_trigger)
+
+
+def streaming_fact_ingest(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream staging into the fact (and growing store and seller dimensions); return the fact so far."""
+    out = target_dir or output_dir(spark, "streaming_fact_ingest", source_dir)
+    ingest.fact_ingest(_stream(spark, source_dir, STAGING, max_files_per_trigger), out)
+    return ingest.fact_table(spark, out)
+
+
+def streaming_monthly_revenue(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out = target_dir or output_dir(spark, "streaming_monthly_revenue", source_dir)
+    ingest.monthly_revenue(_stream(spark, source_dir, STAGING, max_files_per_trigger), out)
+    return ingest.monthly_revenue_table(spark, out)
+
+
+def streaming_store_daily_revenue(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    out = target_dir or output_dir(spark, "streaming_store_daily_revenue", source_dir)
+    ingest.store_daily_revenue(_stream(spark, source_dir, STAGING, max_files_per_trigger), out)
+    return ingest.store_daily_revenue_table(spark, out)
+
+
+def streaming_landing_ingest(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Stream landed deliveries into staging; a clean re-send replaces the file's earlier rows."""
+    out = target_dir or output_dir(spark, "streaming_landing_ingest", source_dir)
+    ingest.landing_ingest(_stream(spark, source_dir, LANDING, max_files_per_trigger), out)
+    return ingest.landed_staging(spark, read_staging(spark, source_dir), out)
+
+
 # --- further analyses ----------------------------------------------------------------------
 
 

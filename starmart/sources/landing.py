@@ -153,10 +153,13 @@ def records_of_files(files: DataFrame, clean: bool | None = None) -> DataFrame:
     )
 
 
-def typed_rows(records: DataFrame) -> DataFrame:
-    """Bind ``fields`` by position to the staging columns; ``extract_file`` is the file name."""
+def typed_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Bind ``fields`` by position to the staging columns; ``extract_file`` is the file name.
+
+    Columns named in ``keep`` are carried after the staging columns.
+    """
     cols = [F.get("fields", i).cast(t).alias(name) for i, (name, t) in enumerate(STAGING_COLUMNS)]
-    return records.select(*cols, F.col("file_name").alias("extract_file"))
+    return records.select(*cols, F.col("file_name").alias("extract_file"), *keep)
 
 
 def load_files(files: DataFrame) -> DataFrame:
