@@ -58,6 +58,18 @@ class CatalogSink(TableSink):
     def qualified(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def prepare(self, spark: SparkSession, layouts: dict[str, str], drop_existing: bool = False) -> None:
+        """Create the database and an empty table per ``layouts`` entry (name to column DDL).
+
+        With ``drop_existing`` every named table is dropped first, so stale contents and stale
+        definitions go; otherwise tables that already exist are left as they are.
+        """
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database}")
+        for name, columns in layouts.items():
+            if drop_existing:
+                spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} ({columns}) USING {self.fmt}")
+
     def replace(self, df: DataFrame, name: str) -> None:
         try:
             df.write.format(self.fmt).mode("overwrite").saveAsTable(self.qualified(name))

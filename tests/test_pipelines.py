@@ -4,10 +4,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import reports
+from starmart.plans import pipelines, reports, star
 from starmart.plans.star import STAR_TABLES
-from starmart.schemas import STAGING_COLUMN_NAMES
+from starmart.schemas import STAGING_COLUMN_NAMES, STAR_DDL, schema_of
 from starmart.sources import staging_load
+from starmart.sources.sinks import CatalogSink
 from starmart.sources.tables import read_landing, read_staging
 from tests.conftest import sf_dir
 from tests.test_landing import HEADER, _landing, _record
@@ -78,3 +79,20 @@ def test_append_due_files_skips_loaded_and_bad_files(spark, scratch_dir):
     assert staged.count() == base + 4
     assert sorted(r.file_name for r in spark.read.parquet(log_path).collect()) == ["n1.csv", "n2.csv"]
     assert staging_load.with_due_files(staged, land).count() == staged.count()
+
+
+def test_catalog_sink_prepares_typed_tables_and_replaces_them(spark):
+    sink = CatalogSink("starmart_catalog_case")
+    sink.prepare(spark, STAR_DDL, drop_existing=True)
+    for name, ddl in STAR_DDL.items():
+        table = spark.table(sink.qualified(name))
+        assert table.count() == 0
+        assert [(f.name, f.dataType) for f in table.schema] == [(f.name, f.dataType) for f in schema_of(ddl)]
+
+    staging = read_staging(spark, sf_dir("odd"))
+    written = dict(pipelines.write_star(star.build_star(staging), sink))
+    assert written["fact_sales"] == staging.count()
+    sink.prepare(spark, STAR_DDL)
+    assert spark.table(sink.qualified("fact_sales")).count() == staging.count()
+    sink.prepare(spark, STAR_DDL, drop_existing=True)
+    assert spark.table(sink.qualified("fact_sales")).count() == 0
