@@ -164,11 +164,29 @@ def staging_dedup(staging: DataFrame) -> DataFrame:
 def near_duplicate_sales(staging: DataFrame) -> DataFrame:
     """Sales keyed more than once in one file: rows equal in every column but the record id.
 
-    Copies of one record collapse first (grouping on every column), so each group then counts
-    distinct ids by counting rows.
+    Grouping whole 50-column rows would shuffle every row at full width twice. Instead, the
+    first pass groups narrow rows: the file, two independent hashes of the other 48 columns and
+    the id. Only the hash groups that hold more than one id can hold a near-duplicate, since
+    equal rows hash alike; rows in them are then grouped exactly on their real columns, so a hash
+    collision can never merge different sales. Copies of one record collapse before each group
+    counts distinct ids by counting rows.
     """
-    others = ["extract_file"] + [c for c in EXTRACT_COLUMN_NAMES if c != "id"]
-    records = staging.groupBy(*others, "id").agg(F.count(F.lit(1)).alias("copies"))
+    values = [c for c in EXTRACT_COLUMN_NAMES if c != "id"]
+    others = ["extract_file"] + values
+    hashed = staging.select(
+        "*", F.xxhash64(*values).alias("_h1"), F.hash(*values).alias("_h2")
+    )
+    fingerprint = ["extract_file", "_h1", "_h2"]
+    suspects = (
+        hashed.groupBy(*fingerprint, "id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*fingerprint)
+        .agg(F.count(F.lit(1)).alias("_ids"))
+        .where(F.col("_ids") > 1)
+        .select(*fingerprint)
+    )
+    candidates = hashed.join(suspects, fingerprint, "left_semi")
+    records = candidates.groupBy(*others, "id").agg(F.count(F.lit(1)).alias("copies"))
     groups = records.groupBy(*others).agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("ids"), F.sum("copies").alias("rows")
     )

@@ -1,7 +1,10 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans import analysis_sql, quality_sql, quantity_sql, snowflake_sql
+from starmart.plans import analysis_sql, quality, quality_sql, quantity_sql, snowflake_sql
+from starmart.schemas import EXTRACT_COLUMN_NAMES
+from starmart.sources.tables import read_staging
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -45,3 +48,22 @@ def test_quantity_fact_matches_sql_and_ids_are_unique(spark, sf):
     df = jobs.quantity_fact_sales(spark, folder)
     assert_same(df, folder, quantity_sql.QUANTITY_FACT_SALES_SQL, ignore=("sale_id",))
     assert df.select("sale_id").distinct().count() == df.count()
+
+
+def test_near_duplicates_survive_hash_collisions(spark):
+    staging = read_staging(spark, sf_dir("odd"))
+    base = staging.where(F.col("id").isNotNull()).limit(1).withColumn("extract_file", F.lit("made_up.csv"))
+    # Spark's hashes skip NULL columns, so moving a value into the NULL column beside it keeps
+    # both hashes while changing the sale.
+    left = base.withColumn("customer_first_name", F.lit("Ann")).withColumn("customer_last_name", F.lit(None).cast("string"))
+    right = base.withColumn("customer_first_name", F.lit(None).cast("string")).withColumn("customer_last_name", F.lit("Ann"))
+    rows = (
+        left.withColumn("id", F.lit(1))
+        .unionByName(left.withColumn("id", F.lit(2)))
+        .unionByName(left.withColumn("id", F.lit(2)))
+        .unionByName(right.withColumn("id", F.lit(3)))
+    )
+    hashes = rows.select(F.xxhash64(*[c for c in EXTRACT_COLUMN_NAMES if c != "id"]).alias("h")).distinct()
+    assert hashes.count() == 1
+    got = [tuple(r) for r in quality.near_duplicate_sales(rows).collect()]
+    assert got == [("made_up.csv", 1, 2, 3)]
