@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import classify_date, parse_iso_date
@@ -88,7 +88,14 @@ def key_conflicts(staging: DataFrame) -> DataFrame:
 
 
 def _check(df: DataFrame, name: str, value) -> DataFrame:
-    return df.agg(value.cast("double").alias("value")).select(F.lit(name).alias("check_name"), "value")
+    return _checks(df, [(name, value)])
+
+
+def _checks(df: DataFrame, named_values: list[tuple[str, Column]]) -> DataFrame:
+    """One ``check_name, value`` row per named aggregate, all computed in one pass over ``df``."""
+    names = [name for name, _ in named_values]
+    totals = df.agg(*[value.cast("double").alias(name) for name, value in named_values])
+    return totals.unpivot([], names, "check_name", "value")
 
 
 def _unresolved(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
@@ -100,12 +107,12 @@ def reconcile_layers(staging: DataFrame, star: Star, revenue_by_category: DataFr
     """Rows and revenue compared across staging, fact and the category report; unresolved keys."""
     fact = star.fact
     parts = [
-        _check(staging, "staging_rows", F.count(F.lit(1))),
-        _check(fact, "fact_rows", F.count(F.lit(1))),
-        _check(staging, "staging_revenue", exact_sum("product_price")),
-        _check(fact, "fact_revenue", exact_sum("price")),
-        _check(revenue_by_category, "report_revenue", exact_sum("total_revenue")),
-        _check(revenue_by_category, "report_sales", F.sum("total_sales")),
+        _checks(staging, [("staging_rows", F.count(F.lit(1))), ("staging_revenue", exact_sum("product_price"))]),
+        _checks(fact, [("fact_rows", F.count(F.lit(1))), ("fact_revenue", exact_sum("price"))]),
+        _checks(
+            revenue_by_category,
+            [("report_revenue", exact_sum("total_revenue")), ("report_sales", F.sum("total_sales"))],
+        ),
         _unresolved(fact, star.products, "product_id", "facts_without_product"),
         _unresolved(fact, star.customers, "customer_id", "facts_without_customer"),
         _unresolved(fact, star.stores, "store_id", "facts_without_store"),
