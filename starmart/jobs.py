@@ -22,6 +22,7 @@ from starmart.plans import (
     pipelines,
     quality,
     quantity,
+    quantity_reports,
     reports,
     rollups,
     snowflake,
@@ -443,6 +444,26 @@ def quantity_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantity.quantity_fact_sales(read_staging(spark, source_dir))
 
 
+def brand_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.brand_revenue(read_staging(spark, source_dir))
+
+
+def customer_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.customer_age_bands(read_staging(spark, source_dir))
+
+
+def store_seller_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.store_seller_matrix(read_staging(spark, source_dir))
+
+
+def product_expiry_exposure(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.product_expiry_exposure(read_staging(spark, source_dir))
+
+
+def monthly_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.monthly_new_customers(read_staging(spark, source_dir))
+
+
 def snowflake_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return snowflake.snowflake_categories(star.dim_products(read_staging(spark, source_dir)))
 
