@@ -464,6 +464,10 @@ def monthly_new_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantity_reports.monthly_new_customers(read_staging(spark, source_dir))
 
 
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.cohort_retention(read_staging(spark, source_dir))
+
+
 def snowflake_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return snowflake.snowflake_categories(star.dim_products(read_staging(spark, source_dir)))
 

@@ -140,28 +140,37 @@ def product_expiry_exposure(staging: DataFrame) -> DataFrame:
     )
 
 
-def monthly_new_customers(staging: DataFrame) -> DataFrame:
-    """Per month, customers buying for the first time against returning customers, with revenue.
+def _customer_months(staging: DataFrame) -> DataFrame:
+    """One row per (customer, calendar month bought in), with the month's charged amount (exact)
+    and ``first_idx``, the customer's first such month, as ``year * 12 + month - 1``.
 
-    A customer is new in the month of their first dated sale and returning in every later month
-    they buy in. The fact is first reduced to one row per (customer, month); the window that
-    finds each customer's first month then spans at most one row per calendar month. Sales
-    without a customer id or a readable date cannot be placed and are left out.
+    The fact is first reduced to one row per (customer, month), combined map-side, so the
+    window that finds each customer's first month spans at most one row per calendar month even
+    for the busiest customer. Sales without a customer id or a readable date are left out.
     """
     fact = quantity.quantity_fact_sales(staging).where(
         F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull()
     )
     per_month = fact.groupBy(
         "customer_id",
-        F.year("sale_date").alias("year"),
-        F.month("sale_date").alias("month"),
+        (F.year("sale_date") * 12 + F.month("sale_date") - 1).alias("idx"),
     ).agg(exact_sum("total_price").alias("amount"))
-    idx = F.col("year") * 12 + F.col("month")
-    first = F.min(idx).over(Window.partitionBy("customer_id"))
-    flagged = per_month.withColumn("is_new", idx == first)
+    return per_month.withColumn("first_idx", F.min("idx").over(Window.partitionBy("customer_id")))
+
+
+def monthly_new_customers(staging: DataFrame) -> DataFrame:
+    """Per month, customers buying for the first time against returning customers, with revenue.
+
+    A customer is new in the month of their first dated sale and returning in every later month
+    they buy in. Sales without a customer id or a readable date cannot be placed and are left out.
+    """
+    flagged = _customer_months(staging).withColumn("is_new", F.col("idx") == F.col("first_idx"))
     new = F.col("is_new")
     return (
-        flagged.groupBy("year", "month")
+        flagged.groupBy(
+            F.floor(F.col("idx") / 12).cast("int").alias("year"),
+            (F.col("idx") % 12 + 1).cast("int").alias("month"),
+        )
         .agg(
             F.count(F.when(new, F.lit(1))).alias("new_customers"),
             F.count(F.when(~new, F.lit(1))).alias("returning_customers"),
@@ -170,3 +179,37 @@ def monthly_new_customers(staging: DataFrame) -> DataFrame:
         )
         .orderBy("year", "month")
     )
+
+
+def cohort_retention(staging: DataFrame) -> DataFrame:
+    """Monthly cohort retention: of the customers who first bought in a month, how many buy
+    again N months later, and what they spend then.
+
+    A cohort is the calendar month of a customer's first dated sale. Each row is a cohort and a
+    month offset (0 is the cohort month itself) with at least one active customer: the customers
+    of that cohort who bought in that month, their charged amount, the cohort's size and the
+    active share of it. Customers are counted once per month however often they buy. Sales
+    without a customer id or a readable date are left out, as in ``monthly_new_customers``.
+    The cohort size comes from a window over one cohort's offsets, at most one row per month.
+    """
+    cells = (
+        _customer_months(staging)
+        .groupBy("first_idx", (F.col("idx") - F.col("first_idx")).alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("active_customers"), exact_sum("amount").alias("amount"))
+    )
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("first_idx")
+    )
+    return (
+        cells.withColumn("cohort_customers", size)
+        .select(
+            F.floor(F.col("first_idx") / 12).cast("int").alias("cohort_year"),
+            (F.col("first_idx") % 12 + 1).cast("int").alias("cohort_month"),
+            F.col("months_since_first").cast("int").alias("months_since_first"),
+            "cohort_customers",
+            "active_customers",
+            (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+            to_double(F.col("amount")).alias("charged_amount"),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_since_first")
+    )

@@ -82,10 +82,29 @@ FROM pm JOIN firsts USING (customer_id)
 GROUP BY year, month
 """
 
+COHORT_RETENTION_SQL = f"""
+WITH f AS (
+  SELECT CAST(sale_customer_id AS BIGINT) AS customer_id, {iso_date_sql("sale_date")} AS d,
+         CAST(sale_total_price AS DECIMAL(18,2)) AS total_price
+  FROM pet_sale_extract),
+pm AS (
+  SELECT customer_id, year(d) * 12 + month(d) - 1 AS idx, SUM(CAST(total_price AS DECIMAL(38,10))) AS amount
+  FROM f WHERE customer_id IS NOT NULL AND d IS NOT NULL GROUP BY 1, 2),
+firsts AS (SELECT customer_id, MIN(idx) AS first_idx FROM pm GROUP BY customer_id),
+sizes AS (SELECT first_idx, COUNT(*) AS cohort_customers FROM firsts GROUP BY first_idx)
+SELECT CAST(first_idx // 12 AS INTEGER) AS cohort_year, CAST(first_idx % 12 + 1 AS INTEGER) AS cohort_month,
+       CAST(idx - first_idx AS INTEGER) AS months_since_first, s.cohort_customers,
+       COUNT(*) AS active_customers, COUNT(*) / s.cohort_customers AS retention,
+       CAST(SUM(amount) AS DOUBLE) AS charged_amount
+FROM pm JOIN firsts USING (customer_id) JOIN sizes s USING (first_idx)
+GROUP BY first_idx, idx - first_idx, s.cohort_customers
+"""
+
 QUANTITY_REPORT_SQL = {
     "brand_revenue": BRAND_REVENUE_SQL,
     "customer_age_bands": CUSTOMER_AGE_BANDS_SQL,
     "store_seller_matrix": STORE_SELLER_MATRIX_SQL,
     "product_expiry_exposure": PRODUCT_EXPIRY_EXPOSURE_SQL,
     "monthly_new_customers": MONTHLY_NEW_CUSTOMERS_SQL,
+    "cohort_retention": COHORT_RETENTION_SQL,
 }

@@ -2,7 +2,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
-from starmart.plans.quantity_reports import age_band, monthly_new_customers, product_expiry_exposure
+from starmart.plans.quantity_reports import (
+    age_band,
+    cohort_retention,
+    monthly_new_customers,
+    product_expiry_exposure,
+)
 from starmart.plans.quantity_reports_sql import QUANTITY_REPORT_SQL
 from starmart.schemas import staging_schema
 from starmart.sources.tables import read_staging
@@ -82,3 +87,40 @@ def test_product_expiry_exposure_by_hand(spark):
     assert (r.units_within_30, r.units_within_90, r.units_within_365) == (3, 7, 31)
     assert r.units_after_expiry == 32
     assert (r.undated_sales, r.undated_units) == (2, 192)
+
+
+def test_cohort_retention_by_hand(spark):
+    # Made-up sales: customers 1 and 2 start in Jan 2020 and only 1 returns (in Mar); customer 3
+    # starts in Mar and buys twice in Apr; customer 4 starts in Dec and returns across the year
+    # end. Anonymous, undated and non-ISO sales cannot be placed.
+    rows = [
+        (1, "2020-01-05", 10.0, 1, "a", None),
+        (2, "2020-01-20 08:00:00", 4.0, 1, "a", None),
+        (1, "2020-03-01", 5.0, 1, "a", None),
+        (3, "2020-03-09", 3.0, 1, "a", None),
+        (3, "2020-04-01", 1.0, 1, "a", None),
+        (3, "2020-04-30", 2.0, 1, "a", None),
+        (4, "2020-12-31", 6.0, 1, "a", None),
+        (4, "2021-01-02", 1.5, 1, "a", None),
+        (2, "2/2/2020", 50.0, 1, "a", None),
+        (None, "2020-02-11", 100.0, 1, "a", None),
+        (1, None, 100.0, 1, "a", None),
+    ]
+    got = [tuple(r) for r in cohort_retention(_staging_rows(spark, rows)).collect()]
+    assert got == [
+        (2020, 1, 0, 2, 2, 1.0, 14.0),
+        (2020, 1, 2, 2, 1, 0.5, 5.0),
+        (2020, 3, 0, 1, 1, 1.0, 3.0),
+        (2020, 3, 1, 1, 1, 1.0, 3.0),
+        (2020, 12, 0, 1, 1, 1.0, 6.0),
+        (2020, 12, 1, 1, 1, 1.0, 1.5),
+    ]
+
+
+def test_cohorts_add_up_to_new_customers(spark):
+    folder = sf_dir("sf0.01")
+    cohorts = jobs.cohort_retention(spark, folder).where("months_since_first = 0")
+    firsts = jobs.monthly_new_customers(spark, folder)
+    got = sorted((r.cohort_year, r.cohort_month, r.active_customers) for r in cohorts.collect())
+    want = sorted((r.year, r.month, r.new_customers) for r in firsts.where("new_customers > 0").collect())
+    assert got == want
