@@ -468,6 +468,10 @@ def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantity_reports.cohort_retention(read_staging(spark, source_dir))
 
 
+def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quantity_reports.repeat_purchase_gaps(read_staging(spark, source_dir))
+
+
 def snowflake_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     return snowflake.snowflake_categories(star.dim_products(read_staging(spark, source_dir)))
 

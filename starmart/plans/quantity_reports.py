@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_any_date
-from starmart.functions.measures import exact_sum, to_double
+from starmart.functions.measures import exact_sum, safe_ratio, to_double
 from starmart.plans import quantity
 
 # Customer age bands: lower bound and label, in order; ages below 18 or missing are 'unknown'.
@@ -213,3 +213,44 @@ def cohort_retention(staging: DataFrame) -> DataFrame:
         )
         .orderBy("cohort_year", "cohort_month", "months_since_first")
     )
+
+
+def repeat_purchase_gaps(staging: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive purchase days, summarised per customer country.
+
+    Sales are first reduced to one row per (customer, purchase day), combined map-side, so the
+    window that pairs each purchase day with the one before it spans at most one row per
+    calendar day even for the busiest customer. Gaps are then summed per customer, and only one
+    row per customer meets the customer dimension for its country. ``customers`` counts buyers
+    with a dated sale, ``repeat_customers`` those with two or more purchase days, and the gap
+    columns describe every gap of every customer in the country. Sales without a customer id or
+    a readable date are left out.
+    """
+    days = (
+        quantity.quantity_fact_sales(staging)
+        .where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+        .select("customer_id", "sale_date")
+        .distinct()
+    )
+    previous = F.lag("sale_date").over(Window.partitionBy("customer_id").orderBy("sale_date"))
+    gaps = days.select("customer_id", F.datediff("sale_date", previous).alias("gap"))
+    per_customer = gaps.groupBy("customer_id").agg(
+        F.count("gap").alias("gaps"),
+        F.sum("gap").alias("gap_days"),
+        F.min("gap").alias("min_gap"),
+        F.max("gap").alias("max_gap"),
+    )
+    countries = quantity.quantity_dim_customers(staging).select("customer_id", "country")
+    joined = per_customer.join(countries, "customer_id", "left")
+    return (
+        joined.groupBy("country")
+        .agg(
+            F.count(F.lit(1)).alias("customers"),
+            F.count(F.when(F.col("gaps") > 0, F.lit(1))).alias("repeat_customers"),
+            F.sum("gaps").alias("gaps"),
+            safe_ratio(F.sum("gap_days"), F.sum("gaps")).alias("avg_gap_days"),
+            F.min("min_gap").alias("min_gap_days"),
+            F.max("max_gap").alias("max_gap_days"),
+        )
+        .orderBy(F.asc_nulls_first("country"))
+    )

@@ -100,6 +100,24 @@ FROM pm JOIN firsts USING (customer_id) JOIN sizes s USING (first_idx)
 GROUP BY first_idx, idx - first_idx, s.cohort_customers
 """
 
+REPEAT_PURCHASE_GAPS_SQL = f"""
+WITH dim AS ({QUANTITY_DIM_CUSTOMERS_SQL}),
+days AS (
+  SELECT DISTINCT CAST(sale_customer_id AS BIGINT) AS customer_id, {iso_date_sql("sale_date")} AS d
+  FROM pet_sale_extract),
+g AS (
+  SELECT customer_id, date_diff('day', lag(d) OVER (PARTITION BY customer_id ORDER BY d), d) AS gap
+  FROM days WHERE customer_id IS NOT NULL AND d IS NOT NULL),
+c AS (
+  SELECT customer_id, COUNT(gap) AS gaps, SUM(gap) AS gap_days, MIN(gap) AS min_gap, MAX(gap) AS max_gap
+  FROM g GROUP BY customer_id)
+SELECT d.country, COUNT(*) AS customers, COUNT(*) FILTER (WHERE c.gaps > 0) AS repeat_customers,
+       SUM(c.gaps) AS gaps, CAST(SUM(c.gap_days) AS DOUBLE) / NULLIF(SUM(c.gaps), 0) AS avg_gap_days,
+       MIN(c.min_gap) AS min_gap_days, MAX(c.max_gap) AS max_gap_days
+FROM c LEFT JOIN dim d ON c.customer_id = d.customer_id
+GROUP BY d.country
+"""
+
 QUANTITY_REPORT_SQL = {
     "brand_revenue": BRAND_REVENUE_SQL,
     "customer_age_bands": CUSTOMER_AGE_BANDS_SQL,
@@ -107,4 +125,5 @@ QUANTITY_REPORT_SQL = {
     "product_expiry_exposure": PRODUCT_EXPIRY_EXPOSURE_SQL,
     "monthly_new_customers": MONTHLY_NEW_CUSTOMERS_SQL,
     "cohort_retention": COHORT_RETENTION_SQL,
+    "repeat_purchase_gaps": REPEAT_PURCHASE_GAPS_SQL,
 }

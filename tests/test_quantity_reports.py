@@ -7,6 +7,7 @@ from starmart.plans.quantity_reports import (
     cohort_retention,
     monthly_new_customers,
     product_expiry_exposure,
+    repeat_purchase_gaps,
 )
 from starmart.plans.quantity_reports_sql import QUANTITY_REPORT_SQL
 from starmart.schemas import staging_schema
@@ -124,3 +125,26 @@ def test_cohorts_add_up_to_new_customers(spark):
     got = sorted((r.cohort_year, r.cohort_month, r.active_customers) for r in cohorts.collect())
     want = sorted((r.year, r.month, r.new_customers) for r in firsts.where("new_customers > 0").collect())
     assert got == want
+
+
+def test_repeat_purchase_gaps_by_hand(spark):
+    # Made-up sales: customer 1 buys on days 0, 0, 3 and 10 (two sales on the first day), so
+    # gaps of 3 and 7; customer 2 buys once; both are in the same made-up country through the
+    # customer dimension, which takes the country column from the rows below.
+    given = "sale_customer_id long, sale_date string, customer_country string"
+    rows = [
+        (1, "2021-01-01", "NL"),
+        (1, "2021-01-01 09:30:00", "NL"),
+        (1, "2021-01-04", "NL"),
+        (1, "2021-01-11", "NL"),
+        (2, "2021-02-01", "NL"),
+        (3, "5/5/2021", "BE"),  # not ISO: undated, so customer 3 has no placed sale
+        (None, "2021-01-02", "NL"),
+    ]
+    df = spark.createDataFrame(rows, given)
+    cols = [
+        F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+        for f in staging_schema().fields
+    ]
+    got = [tuple(r) for r in repeat_purchase_gaps(df.select(*cols)).collect()]
+    assert got == [("NL", 2, 1, 2, 5.0, 3, 7)]
