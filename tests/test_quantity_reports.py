@@ -148,3 +148,23 @@ def test_repeat_purchase_gaps_by_hand(spark):
     ]
     got = [tuple(r) for r in repeat_purchase_gaps(df.select(*cols)).collect()]
     assert got == [("NL", 2, 1, 2, 5.0, 3, 7)]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_cohort_rows_are_consistent(spark, sf):
+    rows = jobs.cohort_retention(spark, sf_dir(sf)).collect()
+    assert rows
+    for r in rows:
+        assert r.months_since_first >= 0
+        assert 0 < r.active_customers <= r.cohort_customers
+        assert 0 < r.retention <= 1
+        if r.months_since_first == 0:
+            assert r.retention == 1.0
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_every_dated_buyer_is_counted_once(spark, sf):
+    folder = sf_dir(sf)
+    buyers = jobs.repeat_purchase_gaps(spark, folder).agg(F.sum("customers")).first()[0]
+    first_timers = jobs.monthly_new_customers(spark, folder).agg(F.sum("new_customers")).first()[0]
+    assert buyers == first_timers
