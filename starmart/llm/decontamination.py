@@ -185,6 +185,14 @@ def _with_hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without any benchmark passage, with all their columns."""
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    key = F.xxhash64("row.doc_id", "row.text")
+    hit = find_passages(packed.select(key.alias("doc_id"), "row.text"), items).where("contaminated")
+    return packed.join(hit.select(F.col("doc_id").alias("key")).distinct(), key == F.col("key"), "left_anti").select("row.*")
+
+
 def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark passages in every stored document."""
     return find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

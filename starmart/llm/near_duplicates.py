@@ -226,11 +226,11 @@ def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], facto
 
 
 def classes(docs: DataFrame) -> DataFrame:
-    """(doc_id, node, class_id, class_size) for every row of ``docs`` (doc_id, text).
+    """(doc_id, node, class_id, class_size, is_first) for every row of ``docs`` (doc_id, text).
 
     ``class_id`` is the smallest doc_id of the class, ``node`` a 64-bit hash of the text. Rows
     with equal texts are one class. Texts without words, NULL or not, are never duplicates: each
-    is a class of its own.
+    is a class of its own. ``is_first`` marks the row that gives the class its id.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("node"), "text")
@@ -256,15 +256,32 @@ def classes(docs: DataFrame) -> DataFrame:
     named = signed.join(linked, F.col("node") == F.col("id"), "left").select(
         "doc_id", "node", F.when(F.size("bands") > 0, F.coalesce("component", "node")).alias("class")
     ).checkpoint()
-    sizes = named.where("class is not null").groupBy("class").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    sizes = named.where("class is not null").groupBy("class").agg(
+        F.min(F.struct("doc_id", "node")).alias("head"), F.count(F.lit(1)).alias("class_size")
+    )
+    alone = F.col("class").isNull()
+    first = F.col("doc_id").eqNullSafe(F.col("head.doc_id")) & (F.col("node") == F.col("head.node"))
     return named.join(sizes.checkpoint(), "class", "left").select(
         "doc_id",
         "node",
-        F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("head.doc_id")).alias("class_id"),
         F.coalesce("class_size", F.lit(1)).cast("bigint").alias("class_size"),
+        (alone | first).alias("is_first"),
     )
 
 
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """The row of each class of near duplicates that has the smallest doc_id, with all its columns.
+
+    Of rows equal in doc_id and text one stays.
+    """
+    first = classes(docs.select("doc_id", "text")).where("is_first").select("doc_id", "node").distinct()
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    row = F.col("row")
+    same = row["doc_id"].eqNullSafe(F.col("doc_id")) & (F.xxhash64(row["text"]) == F.col("node"))
+    return packed.join(first, same).dropDuplicates(["doc_id", "node"]).select("row.*")
+
+
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every stored document."""
-    return classes(read_table(spark, folder, "documents")).drop("node")
+    return classes(read_table(spark, folder, "documents")).drop("node", "is_first")
