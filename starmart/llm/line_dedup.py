@@ -20,24 +20,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import let
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources.tables import read_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
+#: Tokens are counted in so many buckets, in which common ones stand out.
+COUNT_BUCKETS = 1 << 16
 #: Keeps rounding errors from excluding sets of exactly the needed similarity.
 _SLACK = 1e-9
 
 
-def shingle_set(line: Column) -> Column:
-    """Hashes of the distinct runs of five words, parted by single spaces; none for a shorter line."""
+def with_shingles(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``tokens`` in place of ``line``: hashes of its distinct runs of five words.
 
-    def of(w: Column) -> Column:
-        runs = F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
-        return F.array_distinct(F.slice(runs, F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(0))))
-
-    return let(F.split(line, " "), of)
+    Words are parted by single spaces. A line of fewer than five has no tokens.
+    """
+    others = [c for c in lines.columns if c != "line"]
+    w = F.col("words")
+    runs = F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
+    whole = F.slice(runs, F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(0)))
+    return lines.select(*others, F.split("line", " ").alias("words")).select(*others, F.array_distinct(whole).alias("tokens"))
 
 
 def _prefix_size(size: Column) -> Column:
@@ -47,22 +50,31 @@ def _prefix_size(size: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, line_no, line); ``doc`` is equal for rows of equal id and text."""
-    text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split(text, "\n")).alias("line_no", "line")
-    )
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    # The texts end here, so that no line carries that of its document along.
+    split = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), lines.alias("lines"))
+    return split.select("doc_id", "doc", F.posexplode("lines").alias("line_no", "line"))
 
 
 def _enough(shared: Column, a: Column, b: Column) -> Column:
     return shared * (1 + SIMILARITY) >= (a + b) * SIMILARITY - _SLACK
 
 
+def _counts(sets: DataFrame) -> Column:
+    """Array of the number of tokens of ``sets`` in each bucket."""
+    counted = sets.select(F.explode("tokens").alias("token")).groupBy(_bucket(F.col("token")).alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    every = sets.sparkSession.range(COUNT_BUCKETS).join(counted, "id", "left")
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")))).alias("a")).select("a.n").scalar()
+
+
+def _bucket(token: Column) -> Column:
+    return F.pmod(token, F.lit(COUNT_BUCKETS))
+
+
 def _by_rarity(sets: DataFrame) -> DataFrame:
-    """``sets`` (key, place, tokens) with the tokens in order of the number of sets that have them."""
-    counted = sets.select("key", "place", F.explode("tokens").alias("token")).withColumn(
-        "n", F.count(F.lit(1)).over(Window.partitionBy("token"))
-    )
-    ordered = counted.groupBy("key", "place").agg(F.sort_array(F.collect_list(F.struct("n", "token"))).alias("t"))
+    """``sets`` (key, place, tokens) with the rarest tokens first, and ``size``."""
+    ranked = F.transform("tokens", lambda t: F.struct(F.get(F.col("counts"), _bucket(t).cast("int")), t.alias("token")))
+    ordered = sets.withColumn("counts", _counts(sets)).select("key", "place", F.sort_array(ranked).alias("t"))
     return ordered.select("key", "place", F.col("t.token").alias("tokens"), F.size("t").alias("size"))
 
 
@@ -119,12 +131,11 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
 
-    def prefix(tokens: Column) -> Column:
-        return F.slice(F.sort_array(tokens), F.lit(1), _prefix_size(F.size(tokens)))
-
+    keyed = _lines(docs).select("doc_id", "doc", "line_no", F.xxhash64("line").alias("key"), "line")
     lines = (
-        _lines(docs)
-        .select("doc_id", "doc", "line_no", F.xxhash64("line").alias("key"), let(shingle_set(F.col("line")), prefix).alias("prefix"))
+        with_shingles(keyed)
+        .withColumn("tokens", F.sort_array("tokens"))
+        .select("doc_id", "doc", "line_no", "key", F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"))).alias("prefix"))
         .checkpoint()
     )
     firsts = (
@@ -141,9 +152,10 @@ def judge_lines(docs: DataFrame) -> DataFrame:
         .distinct()
     )
     suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
-    sets = _lines(docs).join(
-        suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no")), ["doc", "line_no"]
-    ).select("key", "place", "line").distinct().select("key", "place", shingle_set(F.col("line")).alias("tokens"))
+    at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
+    # Repeated rows have their lines at the same place.
+    texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line").dropDuplicates(["key"])
+    sets = with_shingles(texts).checkpoint()
     matched = later_matches(sets).withColumn("matched", F.lit(True))
     removed = firsts.select("key", "place").join(matched, "key", "left")
     later = F.struct("doc_id", "doc", "line_no") > F.col("place")
