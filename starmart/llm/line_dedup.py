@@ -80,14 +80,14 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
 
 def later_matches(sets: DataFrame) -> DataFrame:
     """(key) of each set with a similar one of a smaller ``place``; ``sets``: key, place, tokens."""
-    ordered = _by_rarity(sets).checkpoint()
+    ordered = _by_rarity(sets).withColumn("prefix", F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))).checkpoint()
     group = Window.partitionBy("token")
+    listed = ordered.select("key", "place", "size", "prefix", F.posexplode("prefix").alias("at", "token"))
     rows = (
-        ordered.select("key", "place", "size", F.posexplode(F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))).alias("at", "token"))
-        .withColumn("rank", F.row_number().over(group.orderBy("place", "key")))
+        listed.withColumn("rank", F.row_number().over(group.orderBy("place", "key")))
         .withColumn("n", F.count(F.lit(1)).over(group))
         .where("n > 1")
-        .select("token", "key", "size", "at", "rank")
+        .select("token", "key", "size", "prefix", "at", "rank")
         .checkpoint()
     )
     found = ordered.select("key").limit(0)
@@ -95,19 +95,13 @@ def later_matches(sets: DataFrame) -> DataFrame:
     first, last = 1, 1
     while not rows.where(F.col("rank") > first).isEmpty():
         heads = rows.where(F.col("rank").between(first, last)).select(
-            "token", F.col("key").alias("head"), F.col("size").alias("head_size"), F.col("at").alias("head_at"), F.col("rank").alias("head_rank")
-        )
-        left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
-        pairs = (
-            rows.join(heads, "token")
-            .where((F.col("rank") > F.col("head_rank")) & _enough(left, F.col("size"), F.col("head_size")))
-            .select("key", "head")
-            .distinct()
+            "token", *[F.col(c).alias(f"head_{c}") for c in ("key", "size", "prefix", "at", "rank")]
         )
+        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key").distinct()
         shared = F.size(F.array_intersect("tokens", "head_tokens"))
         similar = (
             pairs.join(texts, "key")
-            .join(texts.select(F.col("key").alias("head"), F.col("tokens").alias("head_tokens")), "head")
+            .join(texts.select(F.col("key").alias("head_key"), F.col("tokens").alias("head_tokens")), "head_key")
             .where(_enough(shared, F.size("tokens"), F.size("head_tokens")))
             .select("key")
             .distinct()
@@ -115,13 +109,33 @@ def later_matches(sets: DataFrame) -> DataFrame:
         )
         found = found.unionByName(similar)
         # A removed line still removes later ones, so it stays where it may be a head.
-        rows = rows.join(similar.withColumn("done", F.lit(True)), "key", "left").where(
-            F.col("done").isNull() | (F.col("rank") > last)
-        ).drop("done").checkpoint()
-        first, last = last + 1, last * 16
+        rows = (
+            rows.join(similar.withColumn("done", F.lit(True)), "key", "left")
+            .where(F.col("done").isNull() | (F.col("rank") > last))
+            .drop("done")
+            .checkpoint()
+        )
+        first, last = last + 1, last * 4
     return found
 
 
+def _possible() -> Column:
+    """Whether a row and the earlier one it is joined with may be similar, by their prefixes.
+
+    What both sets share lies after the token they are joined on, or before it in both prefixes.
+    Of the tokens beyond the prefixes, they share at most as many as the larger rest has.
+    """
+    left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
+    in_prefix = F.size(F.array_intersect("prefix", "head_prefix"))
+    beyond = F.greatest(F.col("size") - F.size("prefix"), F.col("head_size") - F.size("head_prefix"))
+    return (
+        (F.col("rank") > F.col("head_rank"))
+        & (F.col("key") != F.col("head_key"))
+        & _enough(left + F.least(F.col("at"), F.col("head_at")), F.col("size"), F.col("head_size"))
+        & _enough(in_prefix + beyond, F.col("size"), F.col("head_size"))
+    )
+
+
 def judge_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, removed) for each distinct row of ``docs`` (doc_id, text).
 
@@ -153,9 +167,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     )
     suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
     at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
-    # Repeated rows have their lines at the same place.
-    texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line").dropDuplicates(["key"])
-    sets = with_shingles(texts).checkpoint()
+    sets = with_shingles(_lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")).checkpoint()
     matched = later_matches(sets).withColumn("matched", F.lit(True))
     removed = firsts.select("key", "place").join(matched, "key", "left")
     later = F.struct("doc_id", "doc", "line_no") > F.col("place")
