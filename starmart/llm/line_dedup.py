@@ -79,19 +79,24 @@ def _by_rarity(sets: DataFrame) -> DataFrame:
 
 
 def later_matches(sets: DataFrame) -> DataFrame:
-    """(key) of each set with a similar one of a smaller ``place``; ``sets``: key, place, tokens."""
-    ordered = _by_rarity(sets).withColumn("prefix", F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))).checkpoint()
+    """(key) of each set with a similar one of a smaller ``place``; ``sets``: key, place, tokens.
+
+    ``sets`` is read several times, so it should be stored. Sets of equal keys are equal.
+    """
+    prefix = F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))
+    ordered = _by_rarity(sets).select("key", "place", "size", prefix.alias("prefix")).checkpoint()
     group = Window.partitionBy("token")
-    listed = ordered.select("key", "place", "size", "prefix", F.posexplode("prefix").alias("at", "token"))
+    listed = ordered.select("key", "place", "size", F.posexplode("prefix").alias("at", "token"))
     rows = (
         listed.withColumn("rank", F.row_number().over(group.orderBy("place", "key")))
         .withColumn("n", F.count(F.lit(1)).over(group))
         .where("n > 1")
-        .select("token", "key", "size", "prefix", "at", "rank")
+        .select("token", "key", "size", "at", "rank")
+        .join(ordered.select("key", "prefix").dropDuplicates(["key"]), "key")
         .checkpoint()
     )
-    found = ordered.select("key").limit(0)
-    texts = ordered.select("key", "tokens")
+    found = sets.select("key").limit(0)
+    texts = sets.select("key", "tokens")
     first, last = 1, 1
     while not rows.where(F.col("rank") > first).isEmpty():
         heads = rows.where(F.col("rank").between(first, last)).select(
