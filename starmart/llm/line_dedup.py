@@ -120,7 +120,7 @@ def later_matches(sets: DataFrame) -> DataFrame:
             .drop("done")
             .checkpoint()
         )
-        first, last = last + 1, last * 4
+        first, last = last + 1, last * 32
     return found
 
 
@@ -172,7 +172,10 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     )
     suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
     at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
-    sets = with_shingles(_lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")).checkpoint()
+    texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")
+    # Stored by key, so that the joins that fetch the sets of pairs don't shuffle all sets again.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sets = with_shingles(texts.repartition(parts, "key")).checkpoint()
     matched = later_matches(sets).withColumn("matched", F.lit(True))
     removed = firsts.select("key", "place").join(matched, "key", "left")
     later = F.struct("doc_id", "doc", "line_no") > F.col("place")
