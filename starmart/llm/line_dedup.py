@@ -17,6 +17,8 @@ and only lines without a match go on to the next ones.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -141,6 +143,16 @@ def _possible() -> Column:
     )
 
 
+def _store_by_key(texts: DataFrame) -> DataFrame:
+    """The sets of ``texts`` as a table bucketed by ``key``, so that joins on it don't shuffle all sets."""
+    spark = texts.sparkSession
+    parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_sets_{uuid4().hex}"
+    path = f"{ensure_checkpoint_dir(spark)}/{name}"
+    stored = with_shingles(texts.repartition(parts, "key")).write.bucketBy(parts, "key").option("path", path)
+    stored.saveAsTable(name)
+    return spark.table(name)
+
+
 def judge_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, removed) for each distinct row of ``docs`` (doc_id, text).
 
@@ -173,9 +185,7 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
     at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
     texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")
-    # Stored by key, so that the joins that fetch the sets of pairs don't shuffle all sets again.
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sets = with_shingles(texts.repartition(parts, "key")).checkpoint()
+    sets = _store_by_key(texts)
     matched = later_matches(sets).withColumn("matched", F.lit(True))
     removed = firsts.select("key", "place").join(matched, "key", "left")
     later = F.struct("doc_id", "doc", "line_no") > F.col("place")
