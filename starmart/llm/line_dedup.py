@@ -104,7 +104,7 @@ def later_matches(sets: DataFrame) -> DataFrame:
         heads = rows.where(F.col("rank").between(first, last)).select(
             "token", *[F.col(c).alias(f"head_{c}") for c in ("key", "size", "prefix", "at", "rank")]
         )
-        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key").distinct()
+        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key")
         shared = F.size(F.array_intersect("tokens", "head_tokens"))
         similar = (
             pairs.join(texts, "key")
@@ -129,17 +129,19 @@ def later_matches(sets: DataFrame) -> DataFrame:
 def _possible() -> Column:
     """Whether a row and the earlier one it is joined with may be similar, by their prefixes.
 
+    Of all tokens that two prefixes share, only the rarest gives the pair.
     What both sets share lies after the token they are joined on, or before it in both prefixes.
     Of the tokens beyond the prefixes, they share at most as many as the larger rest has.
     """
     left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
-    in_prefix = F.size(F.array_intersect("prefix", "head_prefix"))
+    both = F.array_intersect("prefix", "head_prefix")
     beyond = F.greatest(F.col("size") - F.size("prefix"), F.col("head_size") - F.size("head_prefix"))
     return (
         (F.col("rank") > F.col("head_rank"))
         & (F.col("key") != F.col("head_key"))
+        & (F.get(both, F.lit(0)) == F.col("token"))
         & _enough(left + F.least(F.col("at"), F.col("head_at")), F.col("size"), F.col("head_size"))
-        & _enough(in_prefix + beyond, F.col("size"), F.col("head_size"))
+        & _enough(F.size(both) + beyond, F.col("size"), F.col("head_size"))
     )
 
 
