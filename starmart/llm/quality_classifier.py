@@ -196,7 +196,8 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     learnt = labels.where(~held_out(F.col("doc_id"))).select("doc_id", (F.col("quality") == 1).alias("good"))
 
     def texts(rows: DataFrame) -> DataFrame:
-        return docs.where(~held_out(F.col("doc_id"))).join(rows, "doc_id")
+        # Labels grow with the documents, so they are never broadcast.
+        return docs.where(~held_out(F.col("doc_id"))).join(rows.hint("merge"), "doc_id")
 
     scored = score(docs, train(learnt, texts))
     return scored.select(
