@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.word_hashes import mix, runs, word_hashes
 from starmart.operators.components import connected_components
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import ensure_checkpoint_dir, store
 from starmart.sources.tables import read_table
 
 SHINGLE = 5
@@ -205,7 +205,7 @@ def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], facto
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1").checkpoint()
     members = buckets.join(shared, "key").checkpoint()
     links = _similar(members.where("node != head").select("head", "node").distinct(), with_text, factors)
-    classes = connected_components(links, "a", "b").checkpoint()
+    classes = store(connected_components(links, "a", "b"))
     open_rows = members.where("n > 2").select("key", "node", "n")
     done, share = 0, 16
     while True:
@@ -213,14 +213,14 @@ def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], facto
             "key", "node", "n", F.coalesce("component", "node").alias("class")
         )
         mixed = labelled.groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo != hi").select("key")
-        rows = labelled.join(mixed.checkpoint(), "key").where(F.col("n") > done).checkpoint()
+        rows = store(labelled.join(store(mixed), "key").where(F.col("n") > done))
         if rows.isEmpty():
             return classes
         place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("n")
         heads = rows.where((place >= done) & (place < share)).select("key", F.col("node").alias("head"), F.col("class").alias("other"))
         pairs = rows.join(heads.checkpoint(), "key").where("class != other").select("head", "node").distinct().checkpoint()
         links = links.unionByName(_similar(pairs, with_text, factors))
-        classes = connected_components(links, "a", "b").checkpoint()
+        classes = store(connected_components(links, "a", "b"))
         open_rows = rows.select("key", "node", "n")
         done, share = share, share * 16
 
