@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.session import ensure_checkpoint_dir
+from starmart.session import store
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -18,7 +18,7 @@ def _to_smallest(pairs: DataFrame) -> DataFrame:
     The minima are stored before they are joined, so that both join sides are plain shuffles and
     adaptive execution can split the rows of a node with very many neighbours.
     """
-    smallest = pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")).checkpoint()
+    smallest = store(pairs.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return pairs.join(smallest, "u").select("u", "v", "m")
 
 
@@ -29,24 +29,18 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     to the smallest id known around a node. The number of rounds grows with the logarithm of the
     longest chain. Edges with a NULL end and loops are ignored.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    now = (
-        edges.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("v"), F.least(a, b).alias("m"))
-        .distinct()
-        .checkpoint()
-    )
+    links = edges.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("v"), F.least(a, b).alias("m"))
+    now = store(links.distinct())
     before, state = None, _state(now)
     while state != before:
         both = now.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(
             now.select(F.col("m").alias("u"), "v")
         )
         larger = _to_smallest(both).where("v > u").select("v", "m").where("v > m").distinct()
-        down = larger.select(F.col("v").alias("u"), F.col("m").alias("v")).checkpoint()
+        down = store(larger.select(F.col("v").alias("u"), F.col("m").alias("v")))
         linked = _to_smallest(down)
-        now = (
-            linked.select("v", "m").unionByName(linked.select(F.col("u").alias("v"), "m")).where("v > m").distinct()
-        ).checkpoint()
+        both = linked.select("v", "m").unionByName(linked.select(F.col("u").alias("v"), "m"))
+        now = store(both.where("v > m").distinct())
         before, state = state, _state(now)
     members = now.select(F.col("v").alias("id"), F.col("m").alias("component"))
     return members.unionByName(now.select(F.col("m").alias("id"), F.col("m").alias("component")).distinct())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.starmart.output.dir"
 
@@ -33,3 +35,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     target = configured or _join(output_root(spark), "_checkpoints")
     sc.setCheckpointDir(target)
     return sc.getCheckpointDir() or target
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """``rows`` as a Parquet table in the checkpoint folder.
+
+    For loops: a checkpoint keeps what the optimizer inferred about its columns, which can grow
+    with each round until planning runs out of memory. A stored table starts afresh.
+    """
+    path = f"{ensure_checkpoint_dir(rows.sparkSession)}/stored-{uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
