@@ -207,7 +207,7 @@ def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], facto
     links = _similar(members.where("node != head").select("head", "node").distinct(), with_text, factors)
     classes = store(connected_components(links, "a", "b"))
     open_rows = members.where("n > 2").select("key", "node", "n")
-    done, share = 0, 16
+    done, share = 0, 2
     while True:
         labelled = open_rows.join(classes, F.col("node") == F.col("id"), "left").select(
             "key", "node", "n", F.coalesce("component", "node").alias("class")
@@ -222,7 +222,7 @@ def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], facto
         links = links.unionByName(_similar(pairs, with_text, factors))
         classes = store(connected_components(links, "a", "b"))
         open_rows = rows.select("key", "node", "n")
-        done, share = share, share * 16
+        done, share = share, share * 4
 
 
 def classes(docs: DataFrame) -> DataFrame:
