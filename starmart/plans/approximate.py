@@ -19,10 +19,6 @@ from starmart.schemas import STAGING_COLUMN_NAMES
 DISTINCT_RSD = 0.01
 # Quantile accuracy: the rank error is at most n / PERCENTILE_ACCURACY, here 0.1% of n.
 PERCENTILE_ACCURACY = 1000
-# Heavy hitters: rows sampled to find candidates; a candidate holds at least this part of the
-# reporting share in the sample.
-HEAVY_SAMPLE_ROWS = 2_000_000
-HEAVY_CANDIDATE_PART = 0.5
 
 
 def approx_customers_by_country(star: Star) -> DataFrame:
@@ -51,33 +47,15 @@ def approx_store_check_percentiles(star: Star) -> DataFrame:
     )
 
 
-def approx_top_products(staging: DataFrame, share: float = 0.01, seed: int = 17) -> DataFrame:
+def approx_top_products(staging: DataFrame, share: float = 0.01) -> DataFrame:
     """Products on at least ``share`` of all sale rows, with their row counts.
 
-    A seeded sample of about two million rows names the candidates: products on at least half
-    of ``share`` of the sample. A product on ``share`` of all rows falls below that in the
-    sample only with vanishing probability (dozens of standard deviations at this sample size),
-    and at most ``1 / (HEAVY_CANDIDATE_PART * share)`` products can pass it (200 for 1%), so the
-    candidate list has a fixed bound and is broadcast. Candidates are then counted exactly over every row, so the
-    reported counts are exact and no product below ``share`` is reported.
+    One count per product over all rows, combined before the shuffle, gives both the counts and
+    their total, so no sample is needed and the result is exact.
     """
-    ids = staging.select(F.col("sale_product_id").cast("bigint").alias("product_id"))
-    total = ids.count()
-    if total == 0:
-        return ids.sparkSession.createDataFrame([], "product_id bigint, est_sales double")
-    fraction = min(1.0, HEAVY_SAMPLE_ROWS / total)
-    sample = ids.sample(fraction=fraction, seed=seed) if fraction < 1.0 else ids
-    sampled = sample.count()
-    floor = max(1.0, HEAVY_CANDIDATE_PART * share * sampled)
-    candidates = (
-        sample.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .count()
-        .where(F.col("count") >= F.lit(floor))
-        .select("product_id")
-    )
-    exact = ids.join(F.broadcast(candidates), "product_id", "left_semi").groupBy("product_id").count()
-    return exact.where(F.col("count") >= F.lit(share * total)).select(
+    counts = staging.groupBy(F.col("sale_product_id").cast("bigint").alias("product_id")).count()
+    total = counts.agg(F.sum("count")).scalar()
+    return counts.where(F.col("product_id").isNotNull() & (F.col("count") >= F.lit(share) * total)).select(
         "product_id", F.col("count").cast("double").alias("est_sales")
     )
 

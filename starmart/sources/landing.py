@@ -29,8 +29,8 @@ RECORD_PATTERN = r"((?:" + _QUOTED + r'|[^"\r\n]++|\r(?!\n))*+)(\r?\n|\z)'
 # One field of a record and its delimiter.
 FIELD_PATTERN = r"((?:" + _QUOTED + r'|[^,"]++)*+)(,|\z)'
 
-INTEGER_TEXT = r"^-?[0-9]+$"
-DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
+DECIMAL_TEXT = r"^-?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def latest_deliveries(landing: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def record_is_bad(fields: Column) -> Column:
 
 def file_records(body: Column) -> Column:
     """A body's records after the header, each as an array of decoded field values."""
-    return F.transform(F.slice(split_records(body), 2, 1 << 30), split_fields)
+    return F.transform(F.filter(split_records(body), lambda _, i: i > 0), split_fields)
 
 
 def records_of_files(files: DataFrame, clean: bool | None = None) -> DataFrame:

@@ -100,3 +100,12 @@ def test_body_without_records_and_final_line_break(spark):
     assert landing.csv_bad_records(land).count() == 0
     one = _landing(spark, [("o.csv", 0, HEADER + "\n" + _record() + "\n")])
     assert landing.csv_load(one).count() == 1
+
+
+def test_numbers_end_with_the_field(spark):
+    """Made-up values: a quoted number followed by a line break is not a number."""
+    from starmart.sources.landing import DECIMAL_TEXT, INTEGER_TEXT
+
+    rows = spark.createDataFrame([("12",), ("12\n",), ("9.5",), ("9.5\n",)], "x string")
+    found = [tuple(r) for r in rows.selectExpr(f"x rlike r'{INTEGER_TEXT}'", f"x rlike r'{DECIMAL_TEXT}'").collect()]
+    assert found == [(True, True), (False, False), (False, True), (False, False)]
