@@ -205,9 +205,15 @@ def keep_good(docs: DataFrame) -> DataFrame:
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     row = F.col("row")
     ensure_checkpoint_dir(docs.sparkSession)
-    refs = references(packed.select(row["lang"].alias("lang"), measure(row["text"]).alias("m")).checkpoint())
-    measured = packed.select("row", measure(row["text"]).alias("m"), refs.alias("refs"))
-    good = measured.where(kept(F.col("m"), distances(F.col("m"), F.col("refs"))))
+    measured = packed.select(row["lang"].alias("lang"), measure(row["text"]).alias("m")).checkpoint()
+    found = docs.sparkSession.range(1).select(references(measured).alias("refs")).first()["refs"]
+    refs = F.array(*[F.struct(*[F.array(*map(F.lit, r[n])).alias(n) for n in ("characters", "common")]) for r in found])
+
+    def good_text(m: Column) -> Column:
+        return kept(m, distances(m, refs)) if found else kept(m, F.struct(*[F.lit(None).cast("double").alias(n) for n in ("characters", "common")]))
+
+    # One expression, so that a text is measured once however often its measures are used.
+    good = packed.where(let(measure(row["text"]), good_text))
     return good.select("row.*")
 
 
