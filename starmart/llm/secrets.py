@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import ascii_lower, let, words
+from starmart.session import store
 
 CANDIDATE = r"[A-Za-z0-9_+/=.\-]{16,}"
 #: Words that names, addresses and placeholders are made of, but random keys aren't.
@@ -92,20 +93,20 @@ def train(findings: DataFrame) -> RandomForestClassificationModel | None:
     known = findings.where("candidate != '' and is_secret is not null")
     share = FIT_ROWS / max(known.count(), 1)
     place = F.pmod(F.xxhash64("path", "before", "word"), F.lit(1 << 20))
-    chosen = _with_features(known.where(place < int(share * (1 << 20)) + 1)).select("features", F.col("is_secret").cast("double").alias("label"))
+    rows = _with_features(known.where(place < int(share * (1 << 20)) + 1))
+    chosen = store(rows.select("features", F.col("is_secret").cast("double").alias("label")))
     if chosen.isEmpty():
         return None
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=11, featureSubsetStrategy="sqrt")
     return forest.fit(chosen)
 
 
-def scan(docs: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
-    """(doc_id, word_no, masked, probability, is_secret) for each candidate in ``docs`` (doc_id, text, path).
+def judge(found: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+    """(doc_id, word_no, masked, probability, is_secret) for each of the candidates ``found``.
 
     ``word_no`` is the place, from 0, of its word in the text, and ``masked`` its first four
     characters and its length. Without a forest every candidate is taken for a secret.
     """
-    found = candidates(docs)
     masked = F.concat(F.substring("candidate", 1, 4), F.lit("..."), F.length("candidate"))
     if forest is None:
         judged = found.withColumn("probability", F.lit(1.0))
@@ -114,3 +115,8 @@ def scan(docs: DataFrame, forest: RandomForestClassificationModel | None) -> Dat
         at = F.get(vector_to_array("probability"), F.lit(1))
         judged = forest.transform(_with_features(found)).withColumn("probability", F.coalesce(at, F.lit(0.0)))
     return judged.select("doc_id", "word_no", masked.alias("masked"), "probability", (F.col("probability") >= SECRET_FROM).alias("is_secret"))
+
+
+def scan(docs: DataFrame, forest: RandomForestClassificationModel | None) -> DataFrame:
+    """The candidates in ``docs`` (doc_id, text, path), judged as by :func:`judge`."""
+    return judge(candidates(docs), forest)
