@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starmart.llm.expressions import let
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources.tables import read_table
 
@@ -39,10 +40,19 @@ def with_shingles(lines: DataFrame) -> DataFrame:
     Words are parted by single spaces. A line of fewer than five has no tokens.
     """
     others = [c for c in lines.columns if c != "line"]
-    w = F.col("words")
-    runs = F.transform(w, lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, SHINGLE)]))
-    whole = F.slice(runs, F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(0)))
-    return lines.select(*others, F.split("line", " ").alias("words")).select(*others, F.array_distinct(whole).alias("tokens"))
+    hashes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
+    return lines.select(*others, F.array_distinct(let(hashes, _runs_of_five)).alias("tokens"))
+
+
+def _runs_of_five(w: Column) -> Column:
+    """Hashes of the runs of five elements of ``w``, built from those of two and of four."""
+
+    def joined(a: Column, b: Column, first: int) -> Column:
+        return F.zip_with(a, F.slice(b, F.lit(first), F.size(w)), lambda x, y: F.xxhash64(x, y))
+
+    twos = joined(w, w, 2)
+    fives = let(twos, lambda two: joined(joined(two, two, 3), w, 5))
+    return F.slice(fives, F.lit(1), F.greatest(F.size(w) - SHINGLE + 1, F.lit(0)))
 
 
 def _prefix_size(size: Column) -> Column:
