@@ -4,7 +4,7 @@ A dimension row's id is derived from its natural key alone, so the fact can comp
 per sale row without joining the dimension, ids never depend on partitioning, and a streaming
 dimension that grows never renumbers old members. Each part is encoded as ``~`` when NULL, else
 as its length, ``:`` and its text (so part boundaries are unambiguous); the encodings are
-concatenated and hashed with MD5, and the first 15 hex digits are read as a non-negative 60-bit
+concatenated and hashed with MD5, and the first 16 hex digits are read as a signed 64-bit
 integer. Collisions are checked by the key checks before a star is written.
 """
 
@@ -23,7 +23,7 @@ def encode_part(c: Column | str) -> Column:
 def tuple_key(*cols: Column | str) -> Column:
     """64-bit id of a tuple of values; NULL parts are encoded, so equal tuples get equal ids."""
     digest = F.md5(F.concat(*[encode_part(c) for c in cols]))
-    return F.conv(F.substring(digest, 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint")
 
 
 def strict_tuple_key(*cols: Column | str) -> Column:

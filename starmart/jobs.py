@@ -28,7 +28,8 @@ from starmart.plans import (
     snowflake,
     star,
 )
-from starmart.session import output_root
+from starmart.schemas import STAGING_COLUMN_NAMES
+from starmart.session import output_root, path_exists
 from starmart.sources import landing, staging_load
 from starmart.sources.sinks import PathSink
 from starmart.sources.tables import LANDING, STAGING, read_landing, read_manifest, read_staging, table_path
@@ -48,8 +49,12 @@ def output_dir(spark: SparkSession, job: str, source_dir: str) -> str:
 # --- loading landed files and writing the star and reports ---------------------------------
 
 
-def csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.csv_load(read_landing(spark, source_dir))
+def csv_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Records of the clean landed files; writes those with bad records to a ``rejected_files`` table."""
+    files = read_landing(spark, source_dir)
+    sink = PathSink(target_dir or output_dir(spark, "csv_load", source_dir))
+    sink.replace(landing.rejected_files(landing.latest_deliveries(files)), "rejected_files")
+    return landing.csv_load(files)
 
 
 def csv_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -57,17 +62,19 @@ def csv_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def incremental_file_load(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Append due landed files to a stored staging table and return that table.
+    """Append due landed files to staging and return the whole of it.
 
-    The stored table starts as a copy of the source folder's staging table the first time;
-    later runs append only files staging does not yet hold, so rerunning changes nothing.
+    The sender's staging rows are read where they are, so rows added there later are seen.
+    Landed files go to a table beside them; if the sender adds such a file to staging afterwards,
+    staging's own rows count. Rerunning changes nothing.
     """
     target = target_dir or output_dir(spark, "incremental_file_load", source_dir)
-    staging_path = target + "/staging"
-    if not staging_load._path_exists(spark, staging_path + "/_SUCCESS"):
-        read_staging(spark, source_dir).write.mode("overwrite").parquet(staging_path)
-    staging_load.append_due_files(spark, staging_path, read_landing(spark, source_dir), target + "/load_log")
-    return spark.read.parquet(staging_path)
+    path, staging = target + "/appended", read_staging(spark, source_dir)
+    if not path_exists(spark, path + "/_SUCCESS"):
+        staging.select(*STAGING_COLUMN_NAMES).limit(0).write.mode("overwrite").parquet(path)
+    staging_load.append_due_files(spark, path, read_landing(spark, source_dir), target + "/load_log", loaded_before=staging)
+    appended = spark.read.parquet(path).join(staging.select("extract_file").distinct(), "extract_file", "left_anti")
+    return staging.select(*STAGING_COLUMN_NAMES).unionByName(appended)
 
 
 def build_star(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -399,8 +406,11 @@ def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.reconcile_layers(staging, s, reports.report_products_revenue_by_category(s))
 
 
-def staging_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.staging_validation(read_staging(spark, source_dir))
+def staging_validation(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the staging rows that break a rule to a ``quarantine`` table and return it."""
+    sink = PathSink(target_dir or output_dir(spark, "staging_validation", source_dir))
+    sink.replace(quality.staging_validation(read_staging(spark, source_dir)), "quarantine")
+    return sink.read(spark, "quarantine")
 
 
 def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -472,9 +482,22 @@ def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantity_reports.repeat_purchase_gaps(read_staging(spark, source_dir))
 
 
-def snowflake_categories(spark: SparkSession, source_dir: str) -> DataFrame:
-    return snowflake.snowflake_categories(star.dim_products(read_staging(spark, source_dir)))
+def snowflake_categories(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Product categories with their ids; writes ``dim_products`` with the id in place of the text."""
+    products = star.dim_products(read_staging(spark, source_dir))
+    sink = PathSink(target_dir or output_dir(spark, "snowflake_categories", source_dir))
+    sink.replace(snowflake.products_by_category_id(products), "dim_products")
+    return snowflake.snowflake_categories(products)
 
 
-def snowflake_countries(spark: SparkSession, source_dir: str) -> DataFrame:
-    return snowflake.snowflake_countries(read_staging(spark, source_dir))
+def snowflake_countries(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Country texts with their ids; writes the dimensions with ids in place of those texts."""
+    staging = read_staging(spark, source_dir)
+    sink = PathSink(target_dir or output_dir(spark, "snowflake_countries", source_dir))
+    for name, (dimension, column) in {
+        "dim_customers": (star.dim_customers, "country"),
+        "dim_stores": (star.dim_stores, "store_country"),
+        "dim_suppliers": (star.dim_suppliers, "seller_country"),
+    }.items():
+        sink.replace(snowflake.with_country_ids(dimension(staging), column), name)
+    return snowflake.snowflake_countries(staging)

@@ -12,7 +12,7 @@ from starmart.schemas import SELLER_ATTRIBUTES, STORE_ATTRIBUTES
 def key_sql(cols: list[str]) -> str:
     """DuckDB form of the content-hash key over ``cols`` (NULL parts encoded as ``~``)."""
     parts = " || ".join(f"coalesce(length({c})::VARCHAR || ':' || {c}, '~')" for c in cols)
-    return f"('0x' || substr(md5({parts}), 1, 15))::BIGINT"
+    return f"('0x' || substr(md5({parts}), 1, 16))::UBIGINT::BIT::BIGINT"
 
 
 def strict_key_sql(cols: list[str]) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +39,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed once into a folder of their own, which goes when the block succeeds.
+
+    If the block fails, the folder stays and the error names it, so that nothing computed is lost.
+    """
+    spark = rows.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/computed-{uuid4().hex}"
+    rows.write.parquet(path)
+    try:
+        yield spark.read.schema(rows.schema).parquet(path)
+    except Exception as error:
+        error.add_note(f"The computed rows are in {path}")
+        raise
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """``rows`` as a Parquet table in the checkpoint folder.
 

@@ -20,8 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import STAGING_COLUMN_NAMES
+from starmart.session import path_exists
 from starmart.sources.landing import latest_deliveries, load_files
 
+RUN_LIST = "file_name string, received_at timestamp_ntz, started_at timestamp_ntz"
+
+
 def loaded_file_names(staging: DataFrame) -> DataFrame:
     return staging.select(F.col("extract_file").alias("file_name")).distinct()
 
@@ -42,18 +46,18 @@ def with_landed_files(staging: DataFrame, landing: DataFrame) -> DataFrame:
     return staging.select(*STAGING_COLUMN_NAMES).unionByName(load_files(latest_deliveries(landing)))
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def append_due_files(
-    spark: SparkSession, staging_path: str, landing: DataFrame, log_path: str, partitions: int | None = None
+    spark: SparkSession,
+    staging_path: str,
+    landing: DataFrame,
+    log_path: str,
+    partitions: int | None = None,
+    loaded_before: DataFrame | None = None,
 ) -> dict[str, int]:
     """Append each due clean landed file to the Parquet staging table at ``staging_path``.
 
+    Files with rows in ``loaded_before``, staging rows kept elsewhere, are not due either.
+
     Returns counts of the files appended, the rows appended and the due files skipped because
     they hold a bad record (those stay due). The run first stores its list of due deliveries in
     a folder of its own next to the log, then appends their rows, then appends one log row per
@@ -63,12 +67,16 @@ def append_due_files(
     run_id = uuid.uuid4().hex
     now = datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None)
     staging = spark.read.parquet(staging_path)
-    _log_unlogged(spark, staging, landing, log_path, run_id + "-recovered", now)
+    _log_unlogged(spark, staging, log_path, run_id + "-recovered", now)
 
     # Stored rather than cached: appending to staging refreshes every cached plan that reads it.
     run_dir = log_path.rstrip("/") + "_runs/" + run_id
-    due_files(staging, landing).select("file_name", "received_at").write.parquet(run_dir)
-    due = spark.read.parquet(run_dir)
+    files = staging.select("extract_file")
+    if loaded_before is not None:
+        files = files.unionByName(loaded_before.select("extract_file"))
+    started = F.lit(now).cast("timestamp_ntz").alias("started_at")
+    due_files(files, landing).select("file_name", F.col("received_at").cast("timestamp_ntz"), started).write.parquet(run_dir)
+    due = spark.read.schema(RUN_LIST).parquet(run_dir).drop("started_at")
 
     deliveries = landing.join(due, ["file_name", "received_at"], "left_semi")
     new_rows = load_files(deliveries.select("file_name", "received_at", "body"))
@@ -95,18 +103,24 @@ def append_due_files(
     return {"files_appended": files, "rows_appended": int(totals["rows"] or 0), "files_rejected": due.count() - files}
 
 
-def _log_unlogged(
-    spark: SparkSession, staging: DataFrame, landing: DataFrame, log_path: str, run_id: str, now: datetime.datetime
-) -> None:
-    landed = latest_deliveries(landing).select("file_name", "received_at")
-    in_staging = (
-        staging.join(landed.select(F.col("file_name").alias("extract_file")), "extract_file", "left_semi")
-        .groupBy(F.col("extract_file").alias("file_name"))
-        .agg(F.count(F.lit(1)).alias("rows"))
+def _log_unlogged(spark: SparkSession, staging: DataFrame, log_path: str, run_id: str, now: datetime.datetime) -> None:
+    """Log the files that a stopped run appended, with the delivery that it had listed for them.
+
+    A loaded file is never due again, so the last run that lists it is the one that loaded it.
+    """
+    runs = log_path.rstrip("/") + "_runs"
+    if not path_exists(spark, runs):
+        return
+    listed = (
+        spark.read.schema(RUN_LIST)
+        .parquet(runs + "/*")
+        .groupBy("file_name")
+        .agg(F.max_by("received_at", "started_at").alias("received_at"))
     )
-    if _path_exists(spark, log_path):
-        in_staging = in_staging.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
-    recovered = in_staging.join(landed, "file_name", "left").select(
+    if path_exists(spark, log_path):
+        listed = listed.join(spark.read.parquet(log_path).select("file_name"), "file_name", "left_anti")
+    rows = staging.groupBy(F.col("extract_file").alias("file_name")).agg(F.count(F.lit(1)).alias("rows"))
+    recovered = listed.join(rows, "file_name").select(
         "file_name",
         "received_at",
         "rows",

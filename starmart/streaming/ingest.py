@@ -26,8 +26,8 @@ from starmart.functions.keys import tuple_key
 from starmart.functions.measures import exact_sum, to_double
 from starmart.plans.star import fact_sales
 from starmart.schemas import SELLER_ATTRIBUTES, STAGING_COLUMN_NAMES, STORE_ATTRIBUTES, staging_ddl
+from starmart.session import path_exists
 from starmart.sources import landing as landed
-from starmart.sources.staging_load import _path_exists
 
 BATCH = "batch_id"
 
@@ -58,7 +58,7 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All stored batches of ``root`` with their ``batch_id``; empty if none was written."""
-    if not _path_exists(spark, root):
+    if not path_exists(spark, root):
         return spark.createDataFrame([], schema + f", {BATCH} bigint")
     return spark.read.parquet(root)
 

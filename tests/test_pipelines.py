@@ -8,7 +8,7 @@ from starmart.plans import pipelines, reports, star
 from starmart.plans.star import STAR_TABLES
 from starmart.schemas import STAGING_COLUMN_NAMES, STAR_DDL, schema_of
 from starmart.sources import staging_load
-from starmart.sources.sinks import CatalogSink
+from starmart.sources.sinks import CatalogSink, JdbcSink, PathSink
 from starmart.sources.tables import read_landing, read_staging
 from tests.conftest import sf_dir
 from tests.test_landing import HEADER, _landing, _record
@@ -96,3 +96,95 @@ def test_catalog_sink_prepares_typed_tables_and_replaces_them(spark):
     assert spark.table(sink.qualified("fact_sales")).count() == staging.count()
     sink.prepare(spark, STAR_DDL, drop_existing=True)
     assert spark.table(sink.qualified("fact_sales")).count() == 0
+
+
+class _FailingOnce:
+    """Made up for the tests: loses the old table in the first write, as a storage fault could."""
+
+    def overwrite(self, rows, name):
+        lost = self.__dict__.setdefault("lost", [])
+        if not lost:
+            lost.append(name)
+            if isinstance(self, CatalogSink):
+                rows.sparkSession.sql(f"DROP TABLE {self.qualified(name)}")
+            raise OSError("storage fault")
+        super().overwrite(rows, name)
+
+
+class _FailingFolder(_FailingOnce, PathSink):
+    pass
+
+
+class _FailingCatalog(_FailingOnce, CatalogSink):
+    pass
+
+
+def test_failed_computation_keeps_the_old_table(spark, scratch_dir):
+    catalog = CatalogSink("starmart_failures")
+    catalog.prepare(spark, {"kept": "n int"}, drop_existing=True)
+    broken = spark.range(5).select(F.when(F.col("id") == 3, F.raise_error(F.lit("made-up fault"))).cast("int").alias("n"))
+    for sink in (PathSink(scratch_dir), catalog):
+        sink.replace(spark.range(2).select(F.col("id").cast("int").alias("n")), "kept")
+        with pytest.raises(Exception, match="made-up fault"):
+            sink.replace(broken, "kept")
+        assert sorted(r.n for r in sink.read(spark, "kept").collect()) == [0, 1]
+
+
+def test_retry_after_a_storage_fault_keeps_declared_types(spark, scratch_dir):
+    catalog = _FailingCatalog("starmart_failures")
+    catalog.prepare(spark, {"retried": "n bigint"}, drop_existing=True)
+    for sink, kind in ((_FailingFolder(scratch_dir), "int"), (catalog, "bigint")):
+        sink.replace(spark.range(3).select(F.col("id").cast("int").alias("n")), "retried")
+        stored = sink.read(spark, "retried")
+        assert stored.dtypes == [("n", kind)] and sorted(r.n for r in stored.collect()) == [0, 1, 2]
+
+
+def test_each_jdbc_table_has_its_own_partitions():
+    sink = JdbcSink("jdbc:x", read_options={"fetchsize": "1000"}, partitions={"fact_sales": ("product_id", 1, 900, 8)})
+    assert sink.options_for("dim_stores") == {"fetchsize": "1000"}
+    assert sink.options_for("fact_sales") == {
+        "fetchsize": "1000", "partitionColumn": "product_id", "lowerBound": "1", "upperBound": "900", "numPartitions": "8",
+    }
+
+
+def test_recovery_logs_the_delivery_that_was_loaded(spark, scratch_dir):
+    # Made-up deliveries: the file is sent again after a run that stopped before it wrote its log.
+    staging, log = os.path.join(scratch_dir, "staging"), os.path.join(scratch_dir, "log")
+    read_staging(spark, sf_dir("odd")).limit(0).write.parquet(staging)
+    body = "\n".join([HEADER, _record()])
+    first = _landing(spark, [("n1.csv", 0, body)])
+    staging_load.append_due_files(spark, staging, first, log)
+    loaded = spark.read.parquet(log).first().received_at
+    unlogged = os.path.join(scratch_dir, "stopped")
+    os.rename(log + "_runs", unlogged + "_runs")
+    again = _landing(spark, [("n1.csv", 0, body), ("n1.csv", 5, body)])
+    staging_load.append_due_files(spark, staging, again, unlogged)
+    assert [r.received_at for r in spark.read.parquet(unlogged).collect()] == [loaded]
+
+
+def test_incremental_load_sees_staging_rows_added_later(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "source"), os.path.join(scratch_dir, "out")
+    staging = read_staging(spark, sf_dir("odd"))
+    read_landing(spark, sf_dir("odd")).write.parquet(source + "/landing_csv_files.parquet")
+    staging.write.parquet(source + "/pet_sale_extract.parquet")
+    before = jobs.incremental_file_load(spark, source, out).count()
+    staging.limit(7).write.mode("append").parquet(source + "/pet_sale_extract.parquet")
+    assert jobs.incremental_file_load(spark, source, out).count() == before + 7
+
+
+def test_side_tables_are_written(spark, scratch_dir):
+    folder = sf_dir("odd")
+    failed = jobs.staging_validation(spark, folder, scratch_dir)
+    assert failed.count() == spark.read.parquet(scratch_dir + "/quarantine").count() > 0
+    jobs.csv_load(spark, folder, scratch_dir)
+    rejected = spark.read.parquet(scratch_dir + "/rejected_files")
+    assert rejected.select("file_name").exceptAll(jobs.csv_bad_records(spark, folder).select("file_name").distinct()).isEmpty()
+    categories = jobs.snowflake_categories(spark, folder, scratch_dir)
+    products = spark.read.parquet(scratch_dir + "/dim_products").join(categories, "category_id", "left")
+    assert products.select("product_id", "product_category").exceptAll(
+        jobs.dim_products(spark, folder).select("product_id", "product_category")
+    ).isEmpty()
+    countries = jobs.snowflake_countries(spark, folder, scratch_dir)
+    for name in ("dim_customers", "dim_stores", "dim_suppliers"):
+        ids = spark.read.parquet(f"{scratch_dir}/{name}").where("country_id is not null")
+        assert not ids.isEmpty() and ids.join(countries, "country_id", "left_anti").isEmpty()
