@@ -147,6 +147,21 @@ def test_forest_tells_secrets_from_checksums(spark):
     assert len(judged) == 10 and all(r["is_secret"] == (r["doc_id"] % 2 == 1) for r in judged)
 
 
+def test_every_secret_in_a_word_is_a_candidate(spark):
+    # Made-up values: no credential of any service.
+    a, b = "k3y" * 8, "v4l" * 9
+    texts = [
+        (1, f"see https://accounts.example.com/login?token={a}"),
+        (2, f'{{"name":"a_long_name_without_digits","api_key":"{a}","secret":"{b}"}}'),
+        (3, f"set password = {b}=="),
+        (4, None),
+    ]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").withColumn("path", F.lit("src"))
+    got = {(r["doc_id"], r["word_no"], r["place"]): (r["before"], r["candidate"]) for r in secrets.candidates(docs).collect()}
+    assert {k: v[1] for k, v in got.items()} == {(1, 1, 0): a, (2, 0, 0): a, (2, 0, 1): b, (3, 3, 0): b + "=="}
+    assert got[1, 1, 0][0].endswith("?token=") and got[2, 0, 1][0] == '","secret":"' and got[3, 3, 0][0] == "set password = "
+
+
 def test_classifier_on_unseen_texts(spark):
     rows = [(i, " ".join(words(30, i)) if i % 3 else " ".join(w + "%%%" for w in words(30, i)), i % 3 != 0) for i in range(300)]
     docs = spark.createDataFrame([*[r[:2] for r in rows], (None, None)], "doc_id bigint, text string")
