@@ -30,7 +30,7 @@ DICTIONARY = (
     "token", "user", "value", "version", "www", "your",
 )
 #: Words before a secret, before other long strings, and in the paths of files with made-up values.
-CREDENTIAL_WORDS = "api_?key|auth|bearer|credential|passw|pwd|private|secret|token"
+CREDENTIAL_WORDS = "(?:access|api|private)[ _-]?key|auth(?!ors?(?![a-z]))|bearer|credential|passphrase|passw|pwd|secret|token"
 HARMLESS_WORDS = "checksum|commit|digest|dummy|etag|example|hash|md5|revision|sample|sha|uuid"
 MADE_UP_PATHS = "doc|example|fixture|mock|sample|spec|test"
 FEATURES = (
