@@ -1,6 +1,7 @@
 """Remove lines that repeat an earlier line of any document, by an exact set-similarity join.
 
-A line is the set of its shingles of five words. Two lines match if the Jaccard similarity of
+A line is the set of its shingles of five words; a line of one to four words is a single shingle,
+so that only lines of the same words match it. Two lines match if the Jaccard similarity of
 their sets is 0.8 or more; the later one, in the order of doc_id and line number, is removed.
 
 Sets that similar share an element among the first fifth of each set, in any common order. That
@@ -22,7 +23,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import let
+from starmart.llm.expressions import let, words
 from starmart.session import ensure_checkpoint_dir
 from starmart.sources.tables import read_table
 
@@ -37,11 +38,16 @@ _SLACK = 1e-9
 def with_shingles(lines: DataFrame) -> DataFrame:
     """``lines`` with ``tokens`` in place of ``line``: hashes of its distinct runs of five words.
 
-    Words are parted by single spaces. A line of fewer than five has no tokens.
+    Words are parted by any white space. One to four words make one token, none have none.
     """
     others = [c for c in lines.columns if c != "line"]
-    hashes = F.transform(F.split("line", " "), lambda w: F.xxhash64(w))
-    return lines.select(*others, F.array_distinct(let(hashes, _runs_of_five)).alias("tokens"))
+    hashes = F.transform(words(F.col("line")), lambda w: F.xxhash64(w))
+
+    def tokens(w: Column) -> Column:
+        short = F.when(F.size(w) > 0, F.array(F.xxhash64(w))).otherwise(F.array().cast("array<bigint>"))
+        return F.when(F.size(w) < SHINGLE, short).otherwise(F.array_distinct(_runs_of_five(w)))
+
+    return lines.select(*others, let(hashes, tokens).alias("tokens"))
 
 
 def _runs_of_five(w: Column) -> Column:
@@ -168,8 +174,8 @@ def _store_by_key(texts: DataFrame) -> DataFrame:
 def judge_lines(docs: DataFrame) -> DataFrame:
     """(doc_id, doc, removed) for each distinct row of ``docs`` (doc_id, text).
 
-    ``removed`` has a boolean for each line, those parted by line feeds. A line of fewer than
-    five words is never removed. A NULL text is one empty line. Rows of equal doc_id and text are
+    ``removed`` has a boolean for each line, those parted by line feeds. A line without
+    words is never removed. A NULL text is one empty line. Rows of equal doc_id and text are
     one document, so repeated rows don't remove each other's lines; a NULL doc_id comes first.
     """
     ensure_checkpoint_dir(docs.sparkSession)

@@ -69,10 +69,20 @@ def test_repeated_lines_are_cut_and_columns_stay(docs):
     assert cut.columns == docs.columns
     texts = {r["doc_id"]: r["text"] for r in cut.collect()}
     assert cut.count() == docs.count()
-    assert texts[3] == "short line" and texts[None].startswith("short line\n")
+    # Both lines of 3 stand in the row without an id, which comes first.
+    assert texts[3] == "" and texts[None].startswith("short line\n")
     assert texts[5] is None and texts[4] == ""
 
 
+def test_short_and_unspaced_lines_are_removed_as_copies(spark):
+    tabs = "\t".join(words(8, 5))
+    lines = ["Yes.", "one two three four", "four three two one", "", tabs, "这是一个没有空格的句子"]
+    texts = ["\n".join(lines), "\n".join([*lines[::-1], "Yes", tabs.replace("\t", " ")])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["removed"] for r in line_dedup.judge_lines(docs).collect()}
+    assert got == {0: [False] * 6, 1: [True, True, False, True, True, True, False, True]}
+
+
 def test_one_near_duplicate_stays(docs):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
