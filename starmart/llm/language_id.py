@@ -47,38 +47,35 @@ def _runs_of_three(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
     return code[inside].astype(np.int64), owner[:-2][inside]
 
 
-def _count(languages: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(languages) << RUN_BITS, np.int64)
-        for batch in batches:
-            lang = pc.index_in(batch.column("lang"), pa.array(languages)).to_numpy(zero_copy_only=False).astype(np.int64)
-            for first, data, ends in runs(batch.column("text")):
-                buckets, owner = _runs_of_three(data, ends)
-                total += np.bincount((lang[first + owner] << RUN_BITS) | buckets, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["run", "n"])
-
-    return count
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, run, n) for the languages of some texts at a time, so that no task holds all languages."""
+    for batch in batches:
+        for first, data, ends in runs(batch.column("text")):
+            coded = batch.column("lang").slice(first, len(ends) - 1).dictionary_encode()
+            buckets, owner = _runs_of_three(data, ends)
+            total = np.bincount((coded.indices.to_numpy().astype(np.int64)[owner] << RUN_BITS) | buckets)
+            seen = np.flatnonzero(total)
+            lang = coded.dictionary.take(pa.array(seen >> RUN_BITS))
+            run = pa.array(seen & ((1 << RUN_BITS) - 1))
+            yield pa.RecordBatch.from_arrays([lang, run, pa.array(total[seen])], ["lang", "run", "n"])
 
 
 def text_model(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages, in code-point order, and the log-likelihood of each run in each of them.
 
-    ``docs`` (text, lang) are documents of known languages; counts cover all of them. A language
-    counts if it has one document in a thousand at least, so at most a thousand do.
+    ``docs`` (text, lang) are documents of known languages; counts cover all of them, and one
+    document is enough for a language. The model takes 128 KB for each language.
     """
     known = docs.where("lang is not null")
-    sizes = known.groupBy("lang").count()
-    total = sizes.agg(F.sum("count")).scalar()
-    languages = sorted(r["lang"] for r in sizes.where(F.col("count") * 1000 >= total).select("lang").collect())
+    languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
     if not languages:
         return [], np.zeros((0, 1 << RUN_BITS))
-    texts = known.where(F.col("lang").isin(languages)).select("text", "lang")
-    counts = np.full(len(languages) << RUN_BITS, 0.5)
-    for run, n in texts.mapInArrow(_count(languages), "run bigint, n bigint").groupBy("run").agg(F.sum("n")).collect():
-        counts[run] += n
-    shares = counts.reshape(len(languages), -1)
-    return languages, np.log(shares / shares.sum(axis=1, keepdims=True))
+    counted = known.select("text", "lang").mapInArrow(_count, "lang string, run bigint, n bigint")
+    table = counted.groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.full((len(languages), 1 << RUN_BITS), 0.5)
+    row = pc.index_in(table["lang"], pa.array(languages)).to_numpy()
+    counts[row, table["run"].to_numpy()] += table["n"].to_numpy()
+    return languages, np.log(counts / counts.sum(axis=1, keepdims=True))
 
 
 def _read(model: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

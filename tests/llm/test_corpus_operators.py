@@ -147,6 +147,15 @@ def test_language_evidence_is_fused(spark):
     assert languages[1] == "en" and languages[2] == "de" and languages[3] in ("de", "en")
 
 
+def test_one_document_is_enough_for_a_language(spark):
+    known = [("the man and the house of the king", "en")] * 2_000 + [("muž a dům krále jsou staré", "cs")]
+    pages = [(1, "http://a.org/1", '<html lang="cs">dům krále a muž'), (2, "http://b.org/1", '<html lang="en">the house of the man')]
+    got = language_id.identify(
+        spark.createDataFrame(pages, "page_id bigint, url string, html string"), spark.createDataFrame(known, "text string, lang string")
+    )
+    assert {r["page_id"]: r["language"] for r in got.collect()} == {1: "cs", 2: "en"}
+
+
 def test_forest_tells_secrets_from_checksums(spark):
     # Made-up values: no credential of any service.
     values = ["".join(np.random.RandomState(i).choice(list("0123456789abcdef"), 40)) for i in range(40)]
