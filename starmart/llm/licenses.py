@@ -87,28 +87,35 @@ def _of_text(text: str) -> np.ndarray:
     return bigrams(data, np.array([0, len(data)]))[0]
 
 
-def dice(a: np.ndarray, b: np.ndarray) -> float:
-    """Dice coefficient of two multisets."""
-    return 2 * sum((Counter(a.tolist()) & Counter(b.tolist())).values()) / max(len(a) + len(b), 1)
+def passages(text: np.ndarray, at: np.ndarray, template: np.ndarray) -> list[tuple[float, int, int]]:
+    """(similarity, first, length) of the best passage of ``text`` from each start, if it resembles ``template``.
 
-
-def best_passage(text: np.ndarray, at: np.ndarray, template: np.ndarray) -> tuple[float, int, int]:
-    """(similarity, first, length) of the passage of ``text`` most like ``template``.
-
-    ``at`` has the places of the template's bigrams. A passage starts and ends at such places
-    and has up to one and a half times the template's length.
+    ``at`` has the places of the template's bigrams. A passage starts and ends at such places; all
+    ends up to one and a half times the template's length are tried.
     """
     longest = int(len(template) * (2 - SIMILARITY) / SIMILARITY + 1e-9)
-    best = (0.0, 0, 0)
-    for size in {len(template), (len(template) + longest) // 2, longest}:
-        last = np.searchsorted(at, at + size) - 1
-        spans = at[last] - at + 1
-        likely = 2 * np.minimum(last - np.arange(len(at)) + 1, len(template)) / (spans + len(template))
-        for i in np.flatnonzero(likely >= SIMILARITY - 1e-9):
-            if likely[i] > best[0]:
-                first, length = int(at[i]), int(spans[i])
-                best = max(best, (dice(text[first : first + length], template), first, length))
-    return best
+    fewest = max(int(np.ceil(len(template) * SIMILARITY / (2 - SIMILARITY) - 1e-9)), 1)
+    likely = np.zeros(len(at), bool)
+    for n in range(fewest, min(longest, len(at)) + 1):
+        spans = at[n - 1 :] - at[: len(at) - n + 1] + 1
+        likely[: len(spans)] |= 2 * min(n, len(template)) >= (spans + len(template)) * SIMILARITY - 1e-9
+    wanted, own, places = Counter(template.tolist()), text[at].tolist(), at.tolist()
+    found = []
+    for i in np.flatnonzero(likely).tolist():
+        left, shared, best = dict(wanted), 0, (0.0, 0, 0)
+        for j in range(i, min(i + longest, len(at))):
+            length = places[j] - places[i] + 1
+            if length > longest:
+                break
+            if left[own[j]]:
+                left[own[j]] -= 1
+                shared += 1
+                similarity = 2 * shared / (length + len(template))
+                if similarity > best[0]:
+                    best = (similarity, places[i], length)
+        if best[0] >= SIMILARITY - 1e-9:
+            found.append(best)
+    return found
 
 
 def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -133,8 +140,7 @@ def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.Recor
                     needed = max(int(np.ceil(fewest * len(template) - 1e-9)), 1)
                     for i in np.flatnonzero((counts >= needed) & (np.diff(begins) >= needed)):
                         places = own[np.searchsorted(own, begins[i]) : np.searchsorted(own, begins[i + 1])]
-                        similarity = best_passage(hashes, places, template)[0]
-                        if similarity >= SIMILARITY - 1e-9:
+                        for similarity, _, _ in passages(hashes, places, template):
                             found[row + i][name] = max(similarity, found[row + i].get(name, 0.0))
             licenses = [
                 [{"license": k, "similarity": v} for k, v in sorted(f.items(), key=lambda x: (-x[1], x[0]))] for f in found

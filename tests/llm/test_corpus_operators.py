@@ -136,6 +136,19 @@ def test_licenses_in_any_layout(spark, docs):
     assert licenses.find_licenses(docs).where("license is not null").isEmpty()
 
 
+def test_shortened_notices_before_similar_text(spark):
+    apache, mit = (next(t for name, t in licenses.TEMPLATES if name == n and len(t) > 100) for n in ("Apache-2.0", "MIT"))
+    texts = [
+        (1, apache[: apache.index(" is distributed on")] + ". See the License for the specific language governing permissions and limitations under the License."),
+        (2, mit[: mit.index(", subject to")] + ". THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT "
+            "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+            "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, ARISING FROM THE SOFTWARE OR THE USE OF THE SOFTWARE."),
+    ]
+    long = tuple(t for t in licenses.TEMPLATES if t[1] in (apache, mit))
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string"), long)
+    assert {r["doc_id"]: r["license"] for r in found.collect()} == {1: "Apache-2.0", 2: "MIT"}
+
+
 def test_language_evidence_is_fused(spark):
     known = [("the man and the house of the king", "en"), ("der mann und das haus des herrn", "de")] * 20
     html = '<html lang="{}"><script>der die das</script><p>{}</p></html>'
