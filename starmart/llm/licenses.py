@@ -4,11 +4,14 @@ A passage resembles a template if the Dice coefficient of their word bigrams is
 a passage has between two thirds and one and a half times the template's bigrams, and shares at
 least two thirds of them. So templates longer than a document allows, and those of which it has
 too few bigrams, are left out before any passage is compared.
+
+Notices of related licences resemble each other's templates. Of passages that overlap, only the
+most similar one counts.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -34,11 +37,12 @@ _APACHE_HEADER = (
     "applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, "
     "WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."
 )
-_GPL_HEADER = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-    "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later "
+_GNU_HEADER = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
+    "License as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
     "version."
 )
+_GNU_LINE = "This work is licensed under the GNU {} License, version {}."
 _ISC_GRANT = (
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
     "granted, provided that the above copyright notice and this permission notice appear in all copies."
@@ -51,6 +55,25 @@ _MPL_HEADER = (
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
     "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
 )
+_UNLICENSE = (
+    "This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish, use, "
+    "compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, "
+    "commercial or non-commercial, and by any means."
+)
+_ZLIB_GRANT = (
+    "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter "
+    "it and redistribute it freely, subject to the following restrictions:"
+)
+_BOOST_GRANT = (
+    "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+    "accompanying documentation covered by this license (the \"Software\") to use, reproduce, display, distribute, execute, "
+    "and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties to whom the "
+    "Software is furnished to do so"
+)
+_CC0_WAIVER = (
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."
+)
+_CC_LINE = "This work is licensed under a Creative Commons {} 4.0 International License."
 #: (licence, text) of notices as they stand in files and on pages.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -58,13 +81,34 @@ TEMPLATES = (
     ("MIT", _MIT_GRANT),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", _APACHE_HEADER),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", _GPL_HEADER),
+    ("GPL-2.0", _GNU_LINE.format("General Public", "2")),
+    ("GPL-2.0", _GNU_HEADER.format("program", "General Public", "2")),
+    ("GPL-3.0", _GNU_LINE.format("General Public", "3")),
+    ("GPL-3.0", _GNU_HEADER.format("program", "General Public", "3")),
+    ("LGPL-2.1", _GNU_LINE.format("Lesser General Public", "2.1")),
+    ("LGPL-2.1", _GNU_HEADER.format("library", "Lesser General Public", "2.1")),
+    ("LGPL-3.0", _GNU_LINE.format("Lesser General Public", "3")),
+    ("LGPL-3.0", _GNU_HEADER.format("program", "Lesser General Public", "3")),
+    ("AGPL-3.0", _GNU_LINE.format("Affero General Public", "3")),
+    ("AGPL-3.0", _GNU_HEADER.format("program", "Affero General Public", "3")),
     ("ISC", _ISC_GRANT),
     ("BSD", _BSD_GRANT),
     ("MPL-2.0", _MPL_HEADER),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-4.0", _CC_LINE.format("Attribution")),
+    ("CC-BY-SA-4.0", _CC_LINE.format("Attribution-ShareAlike")),
+    ("CC-BY-NC-4.0", _CC_LINE.format("Attribution-NonCommercial")),
+    ("CC-BY-NC-SA-4.0", _CC_LINE.format("Attribution-NonCommercial-ShareAlike")),
+    ("CC-BY-ND-4.0", _CC_LINE.format("Attribution-NoDerivatives")),
+    ("CC-BY-NC-ND-4.0", _CC_LINE.format("Attribution-NonCommercial-NoDerivatives")),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", _CC0_WAIVER),
+    ("Unlicense", _UNLICENSE),
+    ("Zlib", _ZLIB_GRANT),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", _BOOST_GRANT),
 )
 
 #: Normal form: ASCII letters in lower case, digits and non-ASCII bytes; all else is a space.
@@ -118,6 +162,20 @@ def passages(text: np.ndarray, at: np.ndarray, template: np.ndarray) -> list[tup
     return found
 
 
+def _most_similar(found: list[tuple[float, str, int, int]]) -> dict[str, float]:
+    """The best similarity of each licence in ``found`` (similarity, licence, first, length), without overlaps."""
+    best: dict[str, float] = {}
+    if found:
+        start = min(f[2] for f in found)
+        taken = np.zeros(max(f[2] + f[3] for f in found) - start, bool)
+        for similarity, name, first, length in sorted(found, key=lambda f: (-f[0], -f[3], f[1], f[2])):
+            passage = taken[first - start : first - start + length]
+            if not passage.any():
+                passage[:] = True
+                best.setdefault(name, similarity)
+    return best
+
+
 def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     prepared = [(name, _of_text(text)) for name, text in templates]
     known = np.unique(np.concatenate([b for _, b in prepared]))
@@ -134,14 +192,16 @@ def _scan(templates: tuple[tuple[str, str], ...]) -> Callable[[Iterator[pa.Recor
                 at = np.flatnonzero(maybe[hashes & np.uint64(0xFFFF)])
                 at = at[np.isin(hashes[at], known)]
                 begins = np.searchsorted(owner, np.arange(len(ends)))
+                resembling = defaultdict(list)
                 for name, template in prepared:
                     own = at[np.isin(hashes[at], template)]
                     counts = np.bincount(owner[own], minlength=len(ends) - 1)
                     needed = max(int(np.ceil(fewest * len(template) - 1e-9)), 1)
                     for i in np.flatnonzero((counts >= needed) & (np.diff(begins) >= needed)):
                         places = own[np.searchsorted(own, begins[i]) : np.searchsorted(own, begins[i + 1])]
-                        for similarity, _, _ in passages(hashes, places, template):
-                            found[row + i][name] = max(similarity, found[row + i].get(name, 0.0))
+                        resembling[row + i] += [(s, name, first, length) for s, first, length in passages(hashes, places, template)]
+                for i, own_passages in resembling.items():
+                    found[i] = _most_similar(own_passages)
             licenses = [
                 [{"license": k, "similarity": v} for k, v in sorted(f.items(), key=lambda x: (-x[1], x[0]))] for f in found
             ]

@@ -149,6 +149,14 @@ def test_shortened_notices_before_similar_text(spark):
     assert {r["doc_id"]: r["license"] for r in found.collect()} == {1: "Apache-2.0", 2: "MIT"}
 
 
+def test_each_notice_gives_its_own_licence(spark):
+    texts = [*enumerate(t for _, t in licenses.TEMPLATES), (-1, "\n".join(t for n, t in licenses.TEMPLATES if n in ("GPL-2.0", "AGPL-3.0")))]
+    found = licenses.find_licenses(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    names = {r["doc_id"]: sorted(x["license"] for x in r["licenses"]) for r in found}
+    assert names == {-1: ["AGPL-3.0", "GPL-2.0"]} | {i: [n] for i, (n, _) in enumerate(licenses.TEMPLATES)}
+    assert {"GPL-2.0", "LGPL-3.0", "AGPL-3.0", "Unlicense", "CC0-1.0", "CC-BY-SA-4.0", "Zlib", "BSL-1.0"} <= {n for n, _ in licenses.TEMPLATES}
+
+
 def test_language_evidence_is_fused(spark):
     known = [("the man and the house of the king", "en"), ("der mann und das haus des herrn", "de")] * 20
     html = '<html lang="{}"><script>der die das</script><p>{}</p></html>'
