@@ -33,8 +33,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The number of words to take from each document for the target weights of the sources."""
-    return mixing.mix(docs)
+    """The texts of the training mix, repeated and cut to the target weights of the sources."""
+    return mixing.mixed_texts(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.llm.expressions import words
-from starmart.session import ensure_checkpoint_dir
+from starmart.llm.expressions import let, words
+from starmart.session import ensure_checkpoint_dir, store
 from starmart.sources.tables import read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
+#: A word with the white space before it.
+SPACED_WORD = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 
 
 def targets(sources: DataFrame, weights: tuple[float, ...], budget: float, epochs: float) -> DataFrame:
@@ -42,23 +44,22 @@ def targets(sources: DataFrame, weights: tuple[float, ...], budget: float, epoch
     )
 
 
-def mix(
-    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = 1.5, epochs: float = 2.0
-) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every row of ``docs``.
+def _readings(docs: DataFrame, others: list[str], weights: tuple[float, ...], budget: float, epochs: float) -> DataFrame:
+    """(doc_id, source, size, source_size, target, whole, part) and ``others`` for every row of ``docs``.
 
     Each document gets a random place in its source from a hash of its id. Places are dealt to
     about sqrt(n) ranges for a source of n documents; words are summed up inside each range and
     over the ranges before it, so no task holds a large source. The source is then read from the
-    start until its target is met, again from the start if the target exceeds it. ``taken``
-    counts a document's words in all those readings; the document at the cut gives only its
-    first words. A NULL text has no words, a NULL source is a source, and rows with equal id and
-    size are interchangeable. Reruns give the same rows.
+    start until its target is met, again from the start if the target exceeds it. A document is
+    read ``whole`` times in full, and its first ``part`` words once more. A NULL text has no
+    words, and a NULL source is a source. Reruns give the same rows.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sized = docs.select(
         "doc_id",
         "source",
+        *others,
+        F.xxhash64("text").alias("content"),
         F.size(words(F.col("text"))).cast("bigint").alias("size"),
         F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11).alias("place"),
     ).checkpoint()
@@ -80,14 +81,51 @@ def mix(
         .agg(F.sum("size").alias("n"))
         .select(F.col("s").alias("s2"), F.col("part").alias("part2"), F.coalesce(F.sum("n").over(before_part), F.lit(0)).alias("offset"))
     )
-    inside = Window.partitionBy("s", "part").orderBy("place", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("s", "part").orderBy("place", "doc_id", "size", "content").rowsBetween(Window.unboundedPreceding, -1)
     start = F.col("offset") + F.coalesce(F.sum("size").over(inside), F.lit(0))
     summed = placed.join(parts, F.col("s").eqNullSafe(F.col("s2")) & (F.col("part") == F.col("part2"))).withColumn("start", start)
     # Whole readings of the source, then the words of the last, broken one.
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(F.lit(0))
     rest = F.floor(F.col("target")) - whole * F.col("source_size")
-    taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
-    return summed.select("doc_id", "source", "size", "source_size", "target", taken.cast("bigint").alias("taken"))
+    part = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("start")))
+    return summed.select(
+        "doc_id", "source", *others, "size", "source_size", "target", whole.cast("bigint").alias("whole"), part.cast("bigint").alias("part")
+    )
+
+
+def mix(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = 1.5, epochs: float = 2.0
+) -> DataFrame:
+    """(doc_id, source, size, source_size, target, taken) for every row of ``docs``.
+
+    ``taken`` counts the words that :func:`mixed_texts` takes from a document in all its readings.
+    """
+    taken = F.col("whole") * F.col("size") + F.col("part")
+    return _readings(docs, [], weights, budget, epochs).select("doc_id", "source", "size", "source_size", "target", taken.alias("taken"))
+
+
+def _first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its ``n``-th word, with its white space."""
+    return let(F.regexp_extract_all(text, F.lit(SPACED_WORD), F.lit(0)), lambda w: F.array_join(F.slice(w, F.lit(1), n.cast("int")), ""))
+
+
+def mixed_texts(
+    docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, budget: float = 1.5, epochs: float = 2.0
+) -> DataFrame:
+    """The mix itself: a row of ``docs`` for each reading of a document, plus ``reading``, from 1.
+
+    The document at the cut of its source has only its first words in the last reading. Documents
+    that give no words are left out. ``docs`` is stored once, so that its rows can be told apart.
+    """
+    packed = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    stored = store(docs.select(F.monotonically_increasing_id().alias("row_id"), packed))
+    numbered = stored.select("row_id", "row.doc_id", "row.source", "row.text")
+    plan = _readings(numbered, ["row_id"], weights, budget, epochs).where("size > 0 and whole + part > 0")
+    last = F.col("whole") + F.when(F.col("part") > 0, 1).otherwise(0)
+    readings = plan.select("row_id", "size", "whole", "part", F.explode(F.sequence(F.lit(1).cast("bigint"), last)).alias("reading"))
+    row, cut = F.col("row"), (F.col("reading") > F.col("whole")) & (F.col("part") < F.col("size"))
+    text = F.when(cut, _first_words(row["text"], F.col("part"))).otherwise(row["text"])
+    return stored.join(readings, "row_id").select(*[text.alias(c) if c == "text" else row[c].alias(c) for c in docs.columns], "reading")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -118,6 +118,24 @@ def test_mix_meets_targets(spark):
     assert mixed.where("taken > 2 * size").isEmpty()
 
 
+def test_mixed_texts_have_the_words_of_the_plan(spark):
+    rows = [(i // 2, "\n".join(words(i % 7, i)), "ab"[i % 3 == 0]) for i in range(300)] + [(1, None, "a"), (2, "same  row", None), (2, "same  row", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    texts = mixing.mixed_texts(docs)
+    assert texts.columns == [*docs.columns, "reading"]
+    got, whole, cut = defaultdict(int), {r[1] for r in rows}, []
+    for r in texts.collect():
+        assert r["text"].split()
+        got[r["doc_id"], r["source"]] += len(r["text"].split())
+        if r["text"] not in whole:
+            cut.append(r)
+    expected = defaultdict(int)
+    for r in mixing.mix(docs).where("taken > 0").collect():
+        expected[r["doc_id"], r["source"]] += r["taken"]
+    assert got == expected and len(cut) <= 3
+    assert all(any(t and t.startswith(r["text"]) for i, t, _ in rows if i == r["doc_id"]) for r in cut)
+
+
 def test_rules_decide_before_reputation(spark):
     urls = ["http://a.net/x", "http://b.EXAMPLE.net/en/1", "http://bad.com/1", "http://good.com/1", "nothing", None, "http://a.net"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string")
