@@ -6,6 +6,7 @@ import base64
 import os
 from collections.abc import Iterator
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ GROUP_PIECES = 100_000
 #: Sequences' worth of short pieces that are kept back to fill the last gaps.
 RESERVE = 200
 
-PIECES = "piece int, start bigint, length bigint, ids binary"
+PIECES = "piece int, start bigint, length bigint, ids_crc32 bigint, ids binary"
 
 
 def _encoder(ranks: str):
@@ -36,20 +37,21 @@ def _encoder(ranks: str):
     return tiktoken.Encoding("packing", pat_str=PRETOKENS, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
 
-def cut_texts(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
-    """(doc_id, piece, start, length, ids): every text as pieces of at most ``capacity`` tokens.
+def cut_texts(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, ids): every text as pieces of at most ``capacity`` tokens.
 
     ``ids`` are unsigned little-endian 32-bit numbers by the byte-level BPE whose tokens and ranks
     ``ranks_file`` lists, as tiktoken writes them; the driver reads the file. Each text ends with id
     0. Longer texts are cut from their end, so that only their first piece can be shorter. A NULL
-    text counts as an empty one, and repeated rows are texts of their own.
+    text counts as an empty one, and repeated rows are texts of their own. Without ``keep_ids``, only
+    the checksum of the ids leaves the tasks, and ``ids`` is NULL.
     """
     ranks = Path(ranks_file).read_text()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks)
         for batch in batches:
-            rows, pieces, starts, lengths, ids = [], [], [], [], []
+            rows, pieces, starts, lengths, checksums, ids = [], [], [], [], [], []
             for row, text in enumerate(batch.column("text")):
                 tokens = encoder.encode_to_numpy(text.as_py() or "", allowed_special="all")
                 tokens = np.append(tokens, CLOSING_ID).astype("<u4")
@@ -59,16 +61,19 @@ def cut_texts(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> Dat
                     pieces.append(piece)
                     starts.append(start)
                     lengths.append(end - start)
-                    ids.append(tokens[start:end].tobytes())
+                    part = tokens[start:end].tobytes()
+                    checksums.append(crc32(part))
+                    ids.append(part if keep_ids else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(pa.array(rows, pa.int64())),
                     pa.array(pieces, pa.int32()),
                     pa.array(starts, pa.int64()),
                     pa.array(lengths, pa.int64()),
+                    pa.array(checksums, pa.int64()),
                     pa.array(ids, pa.binary()),
                 ],
-                ["doc_id", "piece", "start", "length", "ids"],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "ids"],
             )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -160,5 +165,4 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
     The tokens come from ``byte_bpe_50k.tiktoken`` in the folder that ``TOKENIZER_DIR`` names.
     """
     ranks_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = cut_texts(read_table(spark, folder, "documents"), ranks_file)
-    return place(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    return place(cut_texts(read_table(spark, folder, "documents"), ranks_file, keep_ids=False).drop("ids"))
