@@ -8,6 +8,7 @@ root (see :func:`starmart.session.output_root`) and return the manifest read bac
 from __future__ import annotations
 
 import hashlib
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,10 +17,14 @@ from starmart.operators.ranking import serial_ids
 from starmart.plans import (
     analysis,
     approximate,
+    baskets,
+    cleaning,
     customers,
     exports,
+    forecast,
     marts,
     pipelines,
+    product_history,
     quality,
     quantity,
     quantity_reports,
@@ -27,6 +32,7 @@ from starmart.plans import (
     rollups,
     snowflake,
     star,
+    star_refresh,
 )
 from starmart.schemas import STAGING_COLUMN_NAMES
 from starmart.session import output_root, path_exists
@@ -202,6 +208,26 @@ def fact_serial_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return serial_ids(fact, "id")
 
 
+def incremental_star_refresh(
+    spark: SparkSession, source_dir: str, new_files: list[str] | None = None, target_dir: str | None = None
+) -> DataFrame:
+    """Add newly staged files to a stored star and report what changed in each table.
+
+    The star first takes in all other files that it doesn't hold yet. ``new_files`` defaults to the
+    file with the greatest name, ``target_dir`` to a star of this run's own.
+    """
+    staging = read_staging(spark, source_dir)
+    if new_files is None:
+        new_files = [name for (name,) in staging.agg(F.max("extract_file")).collect() if name is not None]
+    root = target_dir or f"{output_dir(spark, 'star_refresh', source_dir)}/{uuid4().hex}"
+    star_refresh.take_in(staging.where(~F.col("extract_file").isin(new_files)), root)
+    return star_refresh.take_in(staging, root, new_files)
+
+
+def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_history.dim_products_history(read_staging(spark, source_dir))
+
+
 # --- consolidated marts --------------------------------------------------------------------
 
 
@@ -303,6 +329,10 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
     return customers.customer_identity_clusters(read_staging(spark, source_dir))
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_master(read_staging(spark, source_dir))
+
+
 def customer_kmeans_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
     s = _star(spark, source_dir)
     return customers.customer_kmeans_segments(customers.customer_features(rollups.customer_rollup(s.fact, s.customers)), k)
@@ -377,6 +407,14 @@ def product_revenue_by_quantity(spark: SparkSession, source_dir: str) -> DataFra
     return analysis.product_revenue_by_quantity(read_staging(spark, source_dir))
 
 
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.products_bought_together(read_staging(spark, source_dir))
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
+    return forecast.revenue_forecast(_star(spark, source_dir), horizon)
+
+
 def seasonality_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.seasonality_by_month(_star(spark, source_dir))
 
@@ -413,6 +451,13 @@ def staging_validation(spark: SparkSession, source_dir: str, target_dir: str | N
     return sink.read(spark, "quarantine")
 
 
+def clean_staging(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Staging ready for analysis; writes records that no report can use to a ``quarantine`` table."""
+    clean, quarantine = cleaning.split_staging(read_staging(spark, source_dir))
+    PathSink(target_dir or output_dir(spark, "clean_staging", source_dir)).replace(quarantine, "quarantine")
+    return clean
+
+
 def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.date_parse_failures(read_staging(spark, source_dir))
 

@@ -6,7 +6,7 @@ from starmart.plans.reports_sql import _DATED, _MONTH_ROWS, _PRODUCT_ROWS, _with
 from starmart.plans.star_sql import key_sql, money_mean_sql, money_sum_sql
 
 
-def _any_date_sql(col: str) -> str:
+def any_date_sql(col: str) -> str:
     t = f"regexp_replace({col}, '^\\s+|\\s+$', '', 'g')"
     iso = "^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T].*)?$"
     mdy = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
@@ -62,7 +62,7 @@ FROM pet_sale_extract GROUP BY supplier_name, supplier_country ORDER BY total_re
 """
 
 MONTHLY_TRENDS_ALL_FORMATS_SQL = _with() + f"""
-, dated AS (SELECT {_any_date_sql("order_date")} AS d, price FROM fact_sales)
+, dated AS (SELECT {any_date_sql("order_date")} AS d, price FROM fact_sales)
 SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
        {money_sum_sql("price")} AS total_revenue, COUNT(*) AS orders_count
 FROM dated GROUP BY 1, 2 ORDER BY year NULLS FIRST, month NULLS FIRST

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from starmart.plans.analysis_sql import any_date_sql
 from starmart.plans.star_sql import iso_date_sql, money_sum_sql
 
 CUSTOMER_RFM_SEGMENTS_SQL = f"""
@@ -39,3 +40,19 @@ reach(a, b) AS (SELECT id, id FROM ids UNION SELECT r.a, l.b FROM reach r JOIN l
 comp AS (SELECT a AS customer_id, min(b) AS cluster_id FROM reach GROUP BY a)
 SELECT customer_id, cluster_id, COUNT(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comp
 """
+
+
+def _latest_sql(column: str) -> str:
+    value = f"regexp_replace({column}, '^\\s+|\\s+$', '', 'g')"
+    return f"first({value} ORDER BY day DESC NULLS LAST, {value}) FILTER (WHERE {value} <> '')"
+
+
+CUSTOMER_MASTER_SQL = f"""
+WITH clusters AS ({CUSTOMER_IDENTITY_CLUSTERS_SQL}),
+sales AS (SELECT *, {any_date_sql("sale_date")} AS day FROM pet_sale_extract)
+SELECT cluster_id AS master_id, list_sort(list(DISTINCT customer_id)) AS customer_ids,
+       {_latest_sql("customer_first_name")} AS first_name, {_latest_sql("customer_last_name")} AS last_name,
+       {_latest_sql("customer_email")} AS email, {_latest_sql("customer_country")} AS country,
+       min(day) AS first_sale, max(day) AS last_sale, COUNT(*) AS orders_count, {money_sum_sql("product_price")} AS total_spent
+FROM sales JOIN clusters ON customer_id = sale_customer_id GROUP BY cluster_id
+"""

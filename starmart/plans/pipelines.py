@@ -22,7 +22,7 @@ class KeyCollisionError(RuntimeError):
     pass
 
 
-def _check_hashed_keys(written: DataFrame, table: str, key: str) -> None:
+def check_hashed_keys(written: DataFrame, table: str, key: str) -> None:
     """Distinct attribute tuples must have distinct hash ids; raise before the fact is written."""
     clashes = written.groupBy(key).count().where(F.col("count") > 1).limit(1).count()
     if clashes:
@@ -36,7 +36,7 @@ def write_star(star: Star, sink: TableSink) -> list[tuple[str, int]]:
     for name in STAR_TABLES:
         counts.append((name, sink.write_and_count(tables[name], name)))
         if name in HASHED_DIMENSIONS:
-            _check_hashed_keys(sink.read(star.fact.sparkSession, name), name, HASHED_DIMENSIONS[name])
+            check_hashed_keys(sink.read(star.fact.sparkSession, name), name, HASHED_DIMENSIONS[name])
     return counts
 
 

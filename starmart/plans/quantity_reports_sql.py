@@ -6,7 +6,7 @@ plans use, so they check that the pre-aggregation changes nothing.
 
 from __future__ import annotations
 
-from starmart.plans.analysis_sql import _any_date_sql
+from starmart.plans.analysis_sql import any_date_sql
 from starmart.plans.quantity_reports import AGE_BANDS, EXPIRY_WINDOWS
 from starmart.plans.quantity_sql import QUANTITY_DIM_CUSTOMERS_SQL, QUANTITY_DIM_PRODUCTS_SQL
 from starmart.plans.star_sql import iso_date_sql, money_sum_sql
@@ -52,7 +52,7 @@ _EXPIRY_WINDOW_COLUMNS = ",\n       ".join(
 PRODUCT_EXPIRY_EXPOSURE_SQL = f"""
 WITH r AS (
   SELECT product_category AS category, sale_quantity AS units,
-         date_diff('day', {_any_date_sql("sale_date")}, {_any_date_sql("product_expiry_date")}) AS days_left
+         date_diff('day', {any_date_sql("sale_date")}, {any_date_sql("product_expiry_date")}) AS days_left
   FROM pet_sale_extract)
 SELECT category, COUNT(*) AS sales,
        COALESCE(SUM(CASE WHEN days_left IS NOT NULL THEN units END), 0) AS dated_units,
