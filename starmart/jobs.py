@@ -18,8 +18,11 @@ from starmart.plans import (
     analysis,
     approximate,
     baskets,
+    buyers,
     cleaning,
     customers,
+    declared,
+    difference,
     exports,
     forecast,
     marts,
@@ -35,9 +38,9 @@ from starmart.plans import (
     star_refresh,
 )
 from starmart.schemas import STAGING_COLUMN_NAMES
-from starmart.session import output_root, path_exists
+from starmart.session import output_root, path_exists, store
 from starmart.sources import landing, staging_load
-from starmart.sources.sinks import PathSink
+from starmart.sources.sinks import CatalogSink, PathSink
 from starmart.sources.tables import LANDING, STAGING, read_landing, read_manifest, read_staging, table_path
 from starmart.streaming import ingest
 
@@ -224,6 +227,11 @@ def incremental_star_refresh(
     return star_refresh.take_in(staging, root, new_files)
 
 
+def load_declared_star(spark: SparkSession, source_dir: str, database: str = "declared_star") -> DataFrame:
+    """Fill the star tables declared in a database of the session's catalog; lists their columns."""
+    return declared.load_declared_star(_star(spark, source_dir), CatalogSink(database))
+
+
 def dim_products_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_history.dim_products_history(read_staging(spark, source_dir))
 
@@ -314,6 +322,13 @@ def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_top_products(read_staging(spark, source_dir))
 
 
+def buyers_any_period(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Estimated buyers of every span of months; keeps a ``monthly_buyers`` table of small summaries."""
+    path = f"{target_dir or output_dir(spark, 'buyers', source_dir)}/monthly_buyers"
+    buyers.add_sales(read_staging(spark, source_dir), path)
+    return buyers.buyers_any_period(buyers.read_summaries(spark, path))
+
+
 def approx_source_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return approximate.approx_source_profile(read_staging(spark, source_dir))
 
@@ -458,6 +473,17 @@ def clean_staging(spark: SparkSession, source_dir: str, target_dir: str | None =
     return clean
 
 
+def table_difference(
+    spark: SparkSession, source_dir: str, before: DataFrame | None = None, after: DataFrame | None = None, keys: tuple[str, ...] = ("extract_file", "id")
+) -> DataFrame:
+    """Records that differ between two tables, by default between staging before and after cleaning."""
+    if before is None:
+        before = read_staging(spark, source_dir).drop("sale_date")
+    if after is None:
+        after = store(clean_staging(spark, source_dir).drop("sale_date"))
+    return difference.table_difference(before, after, list(keys))
+
+
 def date_parse_failures(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.date_parse_failures(read_staging(spark, source_dir))
 
