@@ -115,7 +115,8 @@ def mixed_texts(
     """The mix itself: a row of ``docs`` for each reading of a document, plus ``reading``, from 1.
 
     The document at the cut of its source has only its first words in the last reading. Documents
-    that give no words are left out. ``docs`` is stored once, so that its rows can be told apart.
+    that give no words are left out, and a column of ``docs`` called ``reading`` is replaced. ``docs``
+    is stored once, so that its rows can be told apart.
     """
     packed = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     stored = store(docs.select(F.monotonically_increasing_id().alias("row_id"), packed))
@@ -125,7 +126,7 @@ def mixed_texts(
     readings = plan.select("row_id", "size", "whole", "part", F.explode(F.sequence(F.lit(1).cast("bigint"), last)).alias("reading"))
     row, cut = F.col("row"), (F.col("reading") > F.col("whole")) & (F.col("part") < F.col("size"))
     text = F.when(cut, _first_words(row["text"], F.col("part"))).otherwise(row["text"])
-    return stored.join(readings, "row_id").select(*[text.alias(c) if c == "text" else row[c].alias(c) for c in docs.columns], "reading")
+    return stored.join(readings, "row_id").select(*[text.alias(c) if c == "text" else row[c].alias(c) for c in docs.columns if c != "reading"], "reading")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

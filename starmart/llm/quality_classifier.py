@@ -167,6 +167,9 @@ def train(labelled: DataFrame, texts: Callable[[DataFrame], DataFrame]) -> Model
     ratios = log_count_ratios(texts(labelled).select("text", "good"))
     ordered = texts(chosen).repartition(1).sortWithinPartitions(F.xxhash64("doc_id")).select("text", "good")
     fitted = ordered.mapInArrow(_fit(ratios), "weights binary, slope double, offset double").first()
+    if fitted is None:
+        # Without a labelled row, no task runs the fit: all scores are 0.5.
+        return Model(ratios, np.zeros(len(ratios) + 1), 0.0, 0.0)
     return Model(ratios, np.frombuffer(bytes(fitted["weights"])), fitted["slope"], fitted["offset"])
 
 
