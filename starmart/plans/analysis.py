@@ -20,8 +20,8 @@ from starmart.plans.star import Star
 def period_comparison(star: Star) -> DataFrame:
     """Each dated month against the calendar month before and the same month a year earlier.
 
-    The lookups are equi-joins on a month index, so a missing month gives NULL rather than
-    bridging to an earlier one. The month table is bounded by the calendar span.
+    The windows range over a month index, so a missing month gives NULL rather than bridging to an
+    earlier one. The month table is bounded by the calendar span.
     """
     months = (
         rollups.month_rollup(star.fact)
@@ -33,11 +33,14 @@ def period_comparison(star: Star) -> DataFrame:
             to_double("revenue").alias("total_revenue"),
         )
     )
-    prev_m = months.select((F.col("idx") + 1).alias("idx"), F.col("total_revenue").alias("prev_month_revenue"))
-    prev_y = months.select((F.col("idx") + 12).alias("idx"), F.col("total_revenue").alias("prev_year_revenue"))
-    j = months.join(prev_m, "idx", "left").join(prev_y, "idx", "left")
+    by_month = Window.orderBy("idx")
+
+    def months_ago(n: int):
+        return F.first("total_revenue").over(by_month.rangeBetween(-n, -n))
+
+    compared = months.withColumns({"prev_month_revenue": months_ago(1), "prev_year_revenue": months_ago(12)})
     cur = F.col("total_revenue")
-    return j.select(
+    return compared.select(
         "year",
         "month",
         "total_revenue",

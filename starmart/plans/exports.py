@@ -135,7 +135,3 @@ def to_key_value(df: DataFrame, prefix: str, key: str) -> DataFrame:
     )
     stacked = texts.unpivot(["record_key"], others, "field", "value")
     return stacked.where(F.col("value").isNotNull())
-
-
-def write_key_value(records: DataFrame, path: str) -> None:
-    records.write.mode("overwrite").parquet(path)

@@ -99,8 +99,10 @@ def _checks(df: DataFrame, named_values: list[tuple[str, Column]]) -> DataFrame:
 
 
 def _unresolved(fact: DataFrame, dim: DataFrame, key: str, name: str) -> DataFrame:
-    missing = fact.select(key).join(dim.select(key).distinct(), key, "left_anti")
-    return _check(missing, name, F.count(F.lit(1)))
+    # Sales are counted by key first, so that a best-seller is one row in the join.
+    sales = fact.groupBy(key).agg(F.count(F.lit(1)).alias("sales"))
+    missing = sales.join(dim.select(key).distinct(), key, "left_anti")
+    return _check(missing, name, F.coalesce(F.sum("sales"), F.lit(0)))
 
 
 def reconcile_layers(staging: DataFrame, star: Star, revenue_by_category: DataFrame) -> DataFrame:
