@@ -8,6 +8,7 @@ root (see :func:`starmart.session.output_root`) and return the manifest read bac
 from __future__ import annotations
 
 import hashlib
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from starmart.plans import (
     baskets,
     buyers,
     cleaning,
+    cube,
     customers,
     declared,
     difference,
@@ -426,6 +428,11 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.products_bought_together(read_staging(spark, source_dir))
 
 
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    staging = read_staging(spark, source_dir)
+    return cube.sales_cube(replace(star.build_star(staging), fact=star.fact_sales(staging, null_safe=True)))
+
+
 def revenue_forecast(spark: SparkSession, source_dir: str, horizon: int = 12) -> DataFrame:
     return forecast.revenue_forecast(_star(spark, source_dir), horizon)
 
@@ -553,6 +560,13 @@ def repeat_purchase_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     return quantity_reports.repeat_purchase_gaps(read_staging(spark, source_dir))
 
 
+def build_snowflake(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Write the star with its categories and countries in tables of their own."""
+    staging = read_staging(spark, source_dir)
+    sink = PathSink(target_dir or output_dir(spark, "build_snowflake", source_dir))
+    return snowflake.write_snowflake(staging, star.build_star(staging), sink)
+
+
 def snowflake_categories(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Product categories with their ids; writes ``dim_products`` with the id in place of the text."""
     products = star.dim_products(read_staging(spark, source_dir))

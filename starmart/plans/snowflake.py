@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import tuple_key
+from starmart.plans.star import Star
+from starmart.sources.sinks import TableSink
 
 COUNTRY_COLUMNS = ["customer_country", "seller_country", "store_country", "supplier_country"]
 
@@ -48,3 +50,30 @@ def with_country_ids(df: DataFrame, country_col: str, id_col: str = "country_id"
     """Replace a country text column by its id in the country table (NULL stays NULL)."""
     cols = [text_id(country_col).alias(id_col) if c == country_col else F.col(c) for c in df.columns]
     return df.select(*cols)
+
+
+#: Tables of the snowflake schema that refer to a lookup table, with the column that does.
+REFERENCES = {"dim_products": "category_id", "dim_customers": "country_id", "dim_stores": "country_id", "dim_suppliers": "country_id"}
+
+
+def build_snowflake(staging: DataFrame, star: Star) -> dict[str, DataFrame]:
+    """The seven tables of the snowflake schema, lookup tables first and the fact last."""
+    return {
+        "categories": snowflake_categories(star.products),
+        "countries": snowflake_countries(staging).drop("columns_used"),
+        "dim_products": products_by_category_id(star.products),
+        "dim_customers": with_country_ids(star.customers, "country"),
+        "dim_stores": with_country_ids(star.stores, "store_country"),
+        "dim_suppliers": with_country_ids(star.suppliers, "seller_country"),
+        "fact_sales": star.fact,
+    }
+
+
+def write_snowflake(staging: DataFrame, star: Star, sink: TableSink) -> DataFrame:
+    """Write the snowflake schema and count, for each table, its rows and those without a reference."""
+    spark, counts = staging.sparkSession, []
+    for name, rows in build_snowflake(staging, star).items():
+        sink.replace(rows, name)
+        missing = F.count_if(F.col(REFERENCES[name]).isNull()) if name in REFERENCES else F.lit(0)
+        counts.append((name, *sink.read(spark, name).agg(F.count(F.lit(1)), missing).first()))
+    return spark.createDataFrame(counts, "table_name string, row_count bigint, rows_without_reference bigint")

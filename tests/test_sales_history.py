@@ -13,6 +13,7 @@ from starmart.plans import (
     baskets_sql,
     cleaning,
     cleaning_sql,
+    cube_sql,
     customers,
     customers_sql,
     forecast,
@@ -34,6 +35,7 @@ SQL = {
     "customer_master": customers_sql.CUSTOMER_MASTER_SQL,
     "products_bought_together": baskets_sql.PRODUCTS_BOUGHT_TOGETHER_SQL,
     "revenue_forecast": forecast_sql.REVENUE_FORECAST_SQL,
+    "sales_cube": cube_sql.SALES_CUBE_SQL,
     "clean_staging": cleaning_sql.CLEAN_STAGING_SQL,
 }
 

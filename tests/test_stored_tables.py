@@ -117,3 +117,18 @@ def test_estimates_stay_within_five_per_cent(spark):
         assert isinstance(first, datetime.date)
         count = len(set().union(*[c for d, c in exact.items() if first <= d <= last]))
         assert abs(estimate - count) <= 0.05 * count
+
+
+def test_snowflake_puts_back_into_the_star(spark, scratch_dir):
+    folder, out = sf_dir("odd"), os.path.join(scratch_dir, "snowflake")
+    counts = {r[0]: tuple(r)[1:] for r in jobs.build_snowflake(spark, folder, out).collect()}
+    tables = {name: spark.read.parquet(os.path.join(out, name)) for name in counts}
+    star = build_star(read_staging(spark, folder)).tables()
+    assert list(counts)[:2] == ["categories", "countries"] and list(counts)[-1] == "fact_sales" and len(counts) == 7
+    lookups = [("dim_products", "product_category", "categories", "category_id"), ("dim_customers", "country", "countries", "country_id")]
+    lookups += [("dim_stores", "store_country", "countries", "country_id"), ("dim_suppliers", "seller_country", "countries", "country_id")]
+    for name, column, lookup, key in lookups:
+        texts = tables[lookup].toDF(key, column)
+        whole = tables[name].join(texts, key, "left").select(star[name].columns)
+        assert normalise(whole.collect()) == normalise(star[name].collect())
+        assert counts[name] == (star[name].count(), star[name].where(f"{column} is null").count())
