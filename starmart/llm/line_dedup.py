@@ -18,6 +18,8 @@ and only lines without a match go on to the next ones.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -31,8 +33,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Tokens are counted in so many buckets, in which common ones stand out.
 COUNT_BUCKETS = 1 << 16
+#: A filter of this size, 2 MB, keeps most lines without a partner from being shuffled.
+FILTER_BITS = 1 << 24
 #: Keeps rounding errors from excluding sets of exactly the needed similarity.
 _SLACK = 1e-9
+WORD = r"[^\x20\x09-\x0D]"
 
 
 def with_shingles(lines: DataFrame) -> DataFrame:
@@ -103,6 +108,7 @@ def later_matches(sets: DataFrame) -> DataFrame:
     """
     prefix = F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))
     ordered = _by_rarity(sets).select("key", "place", "size", prefix.alias("prefix")).checkpoint()
+    prefixes = ordered.select("key", "size", "prefix").dropDuplicates(["key"])
     group = Window.partitionBy("token")
     listed = ordered.select("key", "place", "size", F.posexplode("prefix").alias("at", "token"))
     rows = (
@@ -110,21 +116,24 @@ def later_matches(sets: DataFrame) -> DataFrame:
         .withColumn("n", F.count(F.lit(1)).over(group))
         .where("n > 1")
         .select("token", "key", "size", "at", "rank")
-        .join(ordered.select("key", "prefix").dropDuplicates(["key"]), "key")
         .checkpoint()
     )
-    found = sets.select("key").limit(0)
+    found = sets.sparkSession.createDataFrame([], "key bigint")
     texts = sets.select("key", "tokens")
     first, last = 1, 1
     while not rows.where(F.col("rank") > first).isEmpty():
-        heads = rows.where(F.col("rank").between(first, last)).select(
-            "token", *[F.col(c).alias(f"head_{c}") for c in ("key", "size", "prefix", "at", "rank")]
+        heads = rows.where(F.col("rank").between(first, last)).select("token", *_head(rows, "key", "size", "at", "rank"))
+        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key").distinct()
+        close = (
+            pairs.join(prefixes, "key")
+            .join(prefixes.select(*_head(prefixes, *prefixes.columns)), "head_key")
+            .where(_close_prefixes())
+            .select("key", "head_key")
         )
-        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key")
         shared = F.size(F.array_intersect("tokens", "head_tokens"))
         similar = (
-            pairs.join(texts, "key")
-            .join(texts.select(F.col("key").alias("head_key"), F.col("tokens").alias("head_tokens")), "head_key")
+            close.join(texts, "key")
+            .join(texts.select(*_head(texts, "key", "tokens")), "head_key")
             .where(_enough(shared, F.size("tokens"), F.size("head_tokens")))
             .select("key")
             .distinct()
@@ -142,33 +151,63 @@ def later_matches(sets: DataFrame) -> DataFrame:
     return found
 
 
+def _head(rows: DataFrame, *columns: str) -> list[Column]:
+    return [rows[c].alias(f"head_{c}") for c in columns]
+
+
 def _possible() -> Column:
-    """Whether a row and the earlier one it is joined with may be similar, by their prefixes.
+    """Whether a row and the earlier one it is joined with may be similar, by sizes and places.
 
-    Of all tokens that two prefixes share, only the rarest gives the pair.
     What both sets share lies after the token they are joined on, or before it in both prefixes.
-    Of the tokens beyond the prefixes, they share at most as many as the larger rest has.
     """
     left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
-    both = F.array_intersect("prefix", "head_prefix")
-    beyond = F.greatest(F.col("size") - F.size("prefix"), F.col("head_size") - F.size("head_prefix"))
     return (
         (F.col("rank") > F.col("head_rank"))
         & (F.col("key") != F.col("head_key"))
-        & (F.get(both, F.lit(0)) == F.col("token"))
         & _enough(left + F.least(F.col("at"), F.col("head_at")), F.col("size"), F.col("head_size"))
-        & _enough(F.size(both) + beyond, F.col("size"), F.col("head_size"))
     )
 
 
-def _store_by_key(texts: DataFrame) -> DataFrame:
-    """The sets of ``texts`` as a table bucketed by ``key``, so that joins on it don't shuffle all sets."""
+def _close_prefixes() -> Column:
+    """Whether two sets may be similar, by their prefixes.
+
+    Of the tokens beyond the prefixes, they share at most as many as the larger rest has.
+    """
+    both = F.size(F.array_intersect("prefix", "head_prefix"))
+    beyond = F.greatest(F.col("size") - F.size("prefix"), F.col("head_size") - F.size("head_prefix"))
+    return _enough(both + beyond, F.col("size"), F.col("head_size"))
+
+
+def _marks(keys: DataFrame) -> Column:
+    """``FILTER_BITS`` bits in one array of longs, set for every one of ``keys``."""
+    bit = F.pmod("key", F.lit(FILTER_BITS))
+    one = F.expr(f"shiftleft(1L, cast(pmod(key, {FILTER_BITS}) & 63 as int))")
+    longs = keys.groupBy(F.shiftright(bit, 6).alias("id")).agg(F.bit_or(one).alias("set"))
+    every = keys.sparkSession.range(FILTER_BITS // 64).join(longs, "id", "left")
+    return every.agg(F.sort_array(F.collect_list(F.struct("id", F.coalesce("set", F.lit(0)).alias("set")))).alias("a")).select("a.set").scalar()
+
+
+def _marked(marks: Column, key: Column) -> Column:
+    bit = F.pmod(key, F.lit(FILTER_BITS))
+    return F.getbit(F.get(marks, F.shiftright(bit, 6).cast("int")), bit.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+@contextmanager
+def _stored_by_key(texts: DataFrame) -> Iterator[DataFrame]:
+    """The sets of ``texts`` as a table bucketed by ``key``, so that joins on it don't shuffle all sets.
+
+    The table and its folder go at the end of the block.
+    """
     spark = texts.sparkSession
     parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_sets_{uuid4().hex}"
     path = f"{ensure_checkpoint_dir(spark)}/{name}"
-    stored = with_shingles(texts.repartition(parts, "key")).write.bucketBy(parts, "key").option("path", path)
-    stored.saveAsTable(name)
-    return spark.table(name)
+    with_shingles(texts.repartition(parts, "key")).write.bucketBy(parts, "key").option("path", path).saveAsTable(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def judge_lines(docs: DataFrame) -> DataFrame:
@@ -181,33 +220,26 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
 
     keyed = _lines(docs).select("doc_id", "doc", "line_no", F.xxhash64("line").alias("key"), "line")
-    lines = (
-        with_shingles(keyed)
-        .withColumn("tokens", F.sort_array("tokens"))
-        .select("doc_id", "doc", "line_no", "key", F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"))).alias("prefix"))
-        .checkpoint()
-    )
-    firsts = (
-        lines.where(F.size("prefix") > 0)
-        .groupBy("key")
-        .agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.first("prefix").alias("prefix"))
-        .checkpoint()
-    )
+    lines = keyed.select("doc_id", "doc", "line_no", "key", F.col("line").rlike(WORD).alias("worded")).checkpoint()
+    firsts = lines.where("worded").groupBy("key").agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("place")).checkpoint()
+    by_hash = with_shingles(keyed.select("key", "line")).select("key", F.sort_array("tokens").alias("tokens"))
+    group = Window.partitionBy("token")
     shared = (
-        firsts.select("key", F.explode("prefix").alias("token"))
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token")))
-        .where("n > 1")
+        by_hash.select("key", F.explode(F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens")))).alias("token"))
+        .select("key", F.min("key").over(group).alias("least"), F.max("key").over(group).alias("most"))
+        .where("least < most")
         .select("key")
         .distinct()
     )
-    suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
+    suspects = firsts.join(shared, "key").checkpoint()
     at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
-    texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")
-    sets = _store_by_key(texts)
-    matched = later_matches(sets).withColumn("matched", F.lit(True))
+    likely = keyed.select("doc", "line_no", "key", "line", _marks(suspects.select("key")).alias("marks")).where(_marked(F.col("marks"), F.col("key")))
+    texts = likely.select("doc", "line_no", "line").join(at, ["doc", "line_no"]).select("key", "place", "line")
+    with _stored_by_key(texts) as sets:
+        matched = later_matches(sets).withColumn("matched", F.lit(True))
     removed = firsts.select("key", "place").join(matched, "key", "left")
     later = F.struct("doc_id", "doc", "line_no") > F.col("place")
-    judged = lines.drop("prefix").join(removed, "key", "left").select(
+    judged = lines.drop("worded").join(removed, "key", "left").select(
         "doc_id", "doc", "line_no", F.coalesce(F.col("matched") | later, F.lit(False)).alias("removed")
     )
     return (
