@@ -165,9 +165,16 @@ def date_parse_failures(staging: DataFrame) -> DataFrame:
 def staging_dedup(staging: DataFrame) -> DataFrame:
     """One row per (extract_file, id): copies from files loaded twice are dropped.
 
-    Rows that share the pair are identical, so which copy survives does not matter.
+    Rows that share the pair are identical, so which copy survives does not matter. Only the pairs
+    of all rows are shuffled, to find the files that hold copies, and then the rows of those files.
     """
-    return staging.dropDuplicates(["extract_file", "id"]).select(*STAGING_COLUMN_NAMES)
+    key = ["extract_file", "id"]
+    repeated = staging.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # One name for each file loaded twice.
+    files = F.broadcast(repeated.select(F.col("extract_file").alias("_file")).distinct())
+    in_files = F.col("extract_file").eqNullSafe(F.col("_file"))
+    rows = staging.select(*STAGING_COLUMN_NAMES)
+    return rows.join(files, in_files, "left_anti").unionByName(rows.join(files, in_files, "left_semi").dropDuplicates(key))
 
 
 def near_duplicate_sales(staging: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from starmart.schemas import EXTRACT_COLUMN_NAMES
 from starmart.sources.tables import read_staging
 from tests.compare import assert_same
 from tests.conftest import sf_dir
+from tests.test_sales_history import sales
 
 CASES = {
     "period_comparison": analysis_sql.PERIOD_COMPARISON_SQL,
@@ -67,3 +68,12 @@ def test_near_duplicates_survive_hash_collisions(spark):
     assert hashes.count() == 1
     got = [tuple(r) for r in quality.near_duplicate_sales(rows).collect()]
     assert got == [("made_up.csv", 1, 2, 3)]
+
+
+def test_rows_of_files_loaded_once_are_not_shuffled(spark):
+    rows = [{"extract_file": f"f{i % 5}", "id": i} for i in range(40)] + [{"extract_file": "f1", "id": 1}, {"extract_file": None, "id": 1}]
+    staging = sales(spark, *rows).repartition(4).checkpoint()
+    placed = {(r[0], r[1]): r[2] for r in staging.select("extract_file", "id", F.spark_partition_id()).collect()}
+    got = quality.staging_dedup(staging).select("extract_file", "id", F.spark_partition_id()).collect()
+    assert len(got) == 41 and {(r[0], r[1]) for r in got} == set(placed)
+    assert all(r[2] == placed[r[0], r[1]] for r in got if r[0] != "f1")
