@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import classify_date, parse_iso_date
 from starmart.functions.measures import exact_sum
+from starmart.operators.lookup import rows_with_keys
 from starmart.plans.star import Star
 from starmart.schemas import EXTRACT_COLUMN_NAMES, SELLER_ATTRIBUTES, STAGING_COLUMN_NAMES, STORE_ATTRIBUTES
 
@@ -183,8 +184,8 @@ def near_duplicate_sales(staging: DataFrame) -> DataFrame:
     Grouping whole 50-column rows would shuffle every row at full width twice. Instead, the
     first pass groups narrow rows: the file, two independent hashes of the other 48 columns and
     the id. Only the hash groups that hold more than one id can hold a near-duplicate, since
-    equal rows hash alike; rows in them are then grouped exactly on their real columns, so a hash
-    collision can never merge different sales. Copies of one record collapse before each group
+    equal rows hash alike; only rows in them are shuffled whole, and grouped exactly on their real
+    columns, so a hash collision can never merge different sales. Copies of one record collapse before each group
     counts distinct ids by counting rows.
     """
     values = [c for c in EXTRACT_COLUMN_NAMES if c != "id"]
@@ -201,7 +202,7 @@ def near_duplicate_sales(staging: DataFrame) -> DataFrame:
         .where(F.col("_ids") > 1)
         .select(*fingerprint)
     )
-    candidates = hashed.join(suspects, fingerprint, "left_semi")
+    candidates = rows_with_keys(hashed, F.xxhash64(*fingerprint), suspects.select(F.xxhash64(*fingerprint)))
     records = candidates.groupBy(*others, "id").agg(F.count(F.lit(1)).alias("copies"))
     groups = records.groupBy(*others).agg(
         F.min("id").alias("first_id"), F.count(F.lit(1)).alias("ids"), F.sum("copies").alias("rows")

@@ -77,3 +77,15 @@ def test_rows_of_files_loaded_once_are_not_shuffled(spark):
     got = quality.staging_dedup(staging).select("extract_file", "id", F.spark_partition_id()).collect()
     assert len(got) == 41 and {(r[0], r[1]) for r in got} == set(placed)
     assert all(r[2] == placed[r[0], r[1]] for r in got if r[0] != "f1")
+
+
+def test_only_suspected_sales_are_shuffled_whole(spark, capsys):
+    rows = [{"extract_file": "a", "id": i, "product_name": f"p{i // 2 if i < 4 else i}"} for i in range(50)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = quality.near_duplicate_sales(sales(spark, *rows))
+        assert sorted(tuple(r) for r in found.collect()) == [("a", 0, 2, 2), ("a", 2, 2, 2)]
+        found.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in capsys.readouterr().out
