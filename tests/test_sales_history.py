@@ -2,6 +2,7 @@
 
 import datetime
 import os
+from dataclasses import replace
 from unicodedata import normalize
 
 import pytest
@@ -13,6 +14,7 @@ from starmart.plans import (
     baskets_sql,
     cleaning,
     cleaning_sql,
+    cube,
     cube_sql,
     customers,
     customers_sql,
@@ -23,7 +25,7 @@ from starmart.plans import (
     star_refresh,
     star_refresh_sql,
 )
-from starmart.plans.star import build_star
+from starmart.plans.star import build_star, fact_sales
 from starmart.schemas import staging_schema
 from starmart.sources.tables import read_staging
 from tests.compare import assert_same, normalise
@@ -222,3 +224,19 @@ def test_cleaning_parts_records_without_loss(spark):
     keys = clean.select("extract_file", "id").unionByName(quarantine.select("extract_file", "id"))
     assert keys.count() == keys.distinct().count() == staging.select("extract_file", "id").distinct().count()
     assert quarantine.where(F.size("reasons") == 0).count() == 0
+
+
+def test_cube_copies_no_customers_to_its_levels(spark, capsys):
+    rows = [
+        {"sale_customer_id": c, "sale_product_id": p, "product_category": f"c{p}", "customer_country": "X", "store_country": s, "sale_date": f"{y}-01-02"}
+        for c, p, s, y in [(1, 1, "A", 2023), (1, 2, "A", 2024), (1, 1, "B", 2024), (2, 1, "A", 2023), (None, 1, "A", 2023), (2, 1, None, 2023)]
+    ]
+    cubed = cube.sales_cube(replace(build_star(sales(spark, *rows)), fact=fact_sales(sales(spark, *rows), null_safe=True)))
+    got = {(r["level"], r["year"], r["product_category"], r["store_country"]): (r["orders_count"], r["customers_count"]) for r in cubed.where("customer_country is null or customer_country = 'X'").collect() if "customer" not in r["level"]}
+    assert got["", None, None, None] == (6, 2)
+    assert got["year", 2023, None, None] == (4, 2) and got["year", 2024, None, None] == (2, 1)
+    assert got["product_category", None, "c1", None] == (5, 2) and got["store_country", None, None, None] == (1, 1)
+    assert got["year,store_country", 2024, None, "A"] == (1, 1) and got["product_category,store_country", None, "c1", "A"] == (3, 2)
+    cubed.explain()
+    copied = [line for line in capsys.readouterr().out.splitlines() if "Generate" in line]
+    assert copied and not any("customer_id" in line for line in copied)
