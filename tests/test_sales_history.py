@@ -240,3 +240,11 @@ def test_cube_copies_no_customers_to_its_levels(spark, capsys):
     cubed.explain()
     copied = [line for line in capsys.readouterr().out.splitlines() if "Generate" in line]
     assert copied and not any("customer_id" in line for line in copied)
+
+
+def test_cleaning_leaves_rows_where_they_are(spark):
+    good = {"sale_product_id": 1, "sale_customer_id": 1, "product_price": 1.0, "sale_date": "2024-01-02"}
+    staging = sales(spark, *[good | {"extract_file": f"f{i % 5}", "id": i} for i in range(40)]).repartition(4).checkpoint()
+    placed = {r[0]: r[1] for r in staging.select("id", F.spark_partition_id()).collect()}
+    clean, _ = cleaning.split_staging(staging)
+    assert {r[0]: r[1] for r in clean.select("id", F.spark_partition_id()).collect()} == placed
