@@ -4,8 +4,10 @@ import datetime
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import jobs
+from starmart.operators.lookup import rows_with_keys
 from starmart.plans import buyers, declared, difference
 from starmart.plans.star import build_star
 from starmart.sources.sinks import CatalogSink
@@ -132,3 +134,27 @@ def test_snowflake_puts_back_into_the_star(spark, scratch_dir):
         whole = tables[name].join(texts, key, "left").select(star[name].columns)
         assert normalise(whole.collect()) == normalise(star[name].collect())
         assert counts[name] == (star[name].count(), star[name].where(f"{column} is null").count())
+
+
+def test_wanted_rows_are_found_where_they_are(spark):
+    rows = spark.range(0, 20_000, 1, 4).select("id", F.xxhash64("id").alias("hash"), F.spark_partition_id().alias("part"))
+    wanted = rows.where("id % 100 = 7").select("hash")
+    found = rows_with_keys(rows, F.col("hash"), wanted)
+    assert found.columns == rows.columns and found.where(F.col("part") != F.spark_partition_id()).isEmpty()
+    ids = {r["id"] for r in found.collect()}
+    assert set(range(7, 20_000, 100)) <= ids and len(ids) < 210
+
+
+def test_whole_rows_are_shuffled_for_changed_records_only(spark, monkeypatch):
+    fetched = []
+
+    def fetch(rows, key, wanted):
+        fetched.append(rows_with_keys(rows, key, wanted))
+        return fetched[-1]
+
+    monkeypatch.setattr(difference, "rows_with_keys", fetch)
+    before = spark.range(1_000).select("id", F.lit("same").alias("v"))
+    after = before.where("id > 0").withColumn("v", F.when(F.col("id") % 100 == 1, "new").otherwise(F.col("v")))
+    got = {tuple(r)[:3]: r["changed_columns"] for r in difference.table_difference(before, after, ["id"]).collect()}
+    assert got == {(0, 1, 0): []} | {(i, 1, 1): ["v"] for i in range(1, 1_000, 100)}
+    assert len(fetched) == 2 and all(rows.count() < 15 for rows in fetched)
