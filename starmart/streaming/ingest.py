@@ -92,6 +92,11 @@ def run_to_end(
 
 STORE_DIM = ", ".join(f"{c} string" for c in STORE_ATTRIBUTES) + ", store_id bigint"
 SELLER_DIM = ", ".join(f"{c} string" for c in SELLER_ATTRIBUTES) + ", supplier_id bigint"
+#: Staging columns that the fact and the two dimensions are made of.
+FACT_SOURCE = [
+    "sale_product_id", "sale_customer_id", "product_price", "product_rating", "product_reviews", "sale_date",
+    *STORE_ATTRIBUTES, *SELLER_ATTRIBUTES,
+]
 FACT_DDL = (
     "product_id bigint, customer_id bigint, store_id bigint, supplier_id bigint, price double, "
     "rating double, review_id int, order_date string"
@@ -103,7 +108,8 @@ def fact_ingest(staging_stream: DataFrame, out: str) -> None:
 
     Ids are content hashes of the natural keys, so a tuple keeps its id forever and equal tuples
     always share one; extending a dimension adds the batch's tuples not stored by earlier
-    batches and never renumbers a member.
+    batches and never renumbers a member. Each of the three outputs reads the batch's files anew, only
+    and only the columns that they need, so that no batch has to be held whole.
     """
     spark = staging_stream.sparkSession
     fact_root, stores_root, sellers_root = _join(out, "fact_sales"), _join(out, "dim_stores"), _join(out, "dim_suppliers")
@@ -114,15 +120,11 @@ def fact_ingest(staging_stream: DataFrame, out: str) -> None:
         write_batch(fresh, root, batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            write_batch(fact_sales(batch), fact_root, batch_id)
-            extend(batch, stores_root, STORE_ATTRIBUTES, "store_id", STORE_DIM, batch_id)
-            extend(batch, sellers_root, SELLER_ATTRIBUTES, "supplier_id", SELLER_DIM, batch_id)
-        finally:
-            batch.unpersist()
+        write_batch(fact_sales(batch), fact_root, batch_id)
+        extend(batch, stores_root, STORE_ATTRIBUTES, "store_id", STORE_DIM, batch_id)
+        extend(batch, sellers_root, SELLER_ATTRIBUTES, "supplier_id", SELLER_DIM, batch_id)
 
-    run_to_end(staging_stream, _join(out, "_checkpoint"), handle)
+    run_to_end(staging_stream.select(*FACT_SOURCE), _join(out, "_checkpoint"), handle)
 
 
 def fact_table(spark: SparkSession, out: str) -> DataFrame:

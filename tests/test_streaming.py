@@ -12,6 +12,7 @@ from starmart.streaming import ingest, ingest_sql
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 from tests.test_landing import HEADER, _record
+from tests.test_sales_history import sales
 
 CASES = {
     "streaming_fact_ingest": ingest_sql.STREAMING_FACT_INGEST_SQL,
@@ -104,3 +105,17 @@ def test_landing_stream_on_landed_tables(spark, sf, scratch_dir):
     winners = clean.groupBy("file_name").agg(F.max("received_at").alias("received_at"))
     expected_new = clean.join(winners, ["file_name", "received_at"], "left_semi").count()
     assert got.count() == read_staging(spark, folder).count() + expected_new
+
+
+def test_fact_batches_are_narrow_and_not_held(spark, scratch_dir, monkeypatch):
+    batches, fact_sales = [], ingest.fact_sales
+
+    def seen(batch):
+        batches.append((set(batch.columns), batch.storageLevel.useMemory or batch.storageLevel.useDisk))
+        return fact_sales(batch)
+
+    monkeypatch.setattr(ingest, "fact_sales", seen)
+    rows = [{"extract_file": "a", "id": i, "store_name": f"s{i % 2}"} for i in range(9)]
+    sales(spark, *rows).coalesce(1).write.parquet(os.path.join(scratch_dir, "pet_sale_extract.parquet"))
+    assert jobs.streaming_fact_ingest(spark, scratch_dir, os.path.join(scratch_dir, "out")).count() == 9
+    assert batches == [(set(ingest.FACT_SOURCE), False)]
