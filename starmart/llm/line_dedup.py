@@ -8,7 +8,7 @@ Sets that similar share an element among the first fifth of each set, in any com
 is used twice:
 
 1. In the order of hashes, which needs no counts, it finds the lines that may have a partner at
-   all. Equal lines count as one line here.
+   all. Equal lines count as one line here. Only the hashes of other lines are shuffled or stored.
 2. For those lines shingles are counted, and sets are put in order of rarity. Lines that share one
    of their rarest shingles, at places and with lengths that allow 0.8, are compared.
 
@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.expressions import let, words
-from starmart.session import ensure_checkpoint_dir
+from starmart.operators.lookup import rows_with_keys
+from starmart.session import ensure_checkpoint_dir, store
 from starmart.sources.tables import read_table
 
 SHINGLE = 5
@@ -102,71 +103,104 @@ def later_matches(sets: DataFrame) -> DataFrame:
     ``sets`` is read several times, so it should be stored. Sets of equal keys are equal.
     """
     prefix = F.slice("tokens", F.lit(1), _prefix_size(F.col("size")))
-    ordered = _by_rarity(sets).select("key", "place", "size", prefix.alias("prefix")).checkpoint()
+    ordered = store(_by_rarity(sets).select("key", "place", "size", prefix.alias("prefix")))
     group = Window.partitionBy("token")
-    listed = ordered.select("key", "place", "size", F.posexplode("prefix").alias("at", "token"))
-    rows = (
-        listed.withColumn("rank", F.row_number().over(group.orderBy("place", "key")))
+    by_place = group.orderBy("place", "key")
+    rows = store(
+        ordered.select("key", "place", "size", F.posexplode("prefix").alias("at", "token"))
+        .withColumn("rank", F.row_number().over(by_place))
+        .withColumn("head", F.first(F.struct("key", "size", "at")).over(by_place))
         .withColumn("n", F.count(F.lit(1)).over(group))
         .where("n > 1")
-        .select("token", "key", "size", "at", "rank")
-        .join(ordered.select("key", "prefix").dropDuplicates(["key"]), "key")
-        .checkpoint()
+        .select("token", "key", "size", "at", "rank", *[F.col(f"head.{c}").alias(f"head_{c}") for c in ("key", "size", "at")])
     )
-    found = sets.select("key").limit(0)
-    texts = sets.select("key", "tokens")
-    first, last = 1, 1
-    while not rows.where(F.col("rank") > first).isEmpty():
+    found = _similar(rows.where((F.col("key") != F.col("head_key")) & _in_reach()).select("key", "head_key"), sets)
+    # A removed line still removes later ones, so it stays where it may be a head.
+    unmatched = rows.where("rank > 2").join(found, "key", "left_anti").select("token").distinct()
+    prefixes = ordered.select("key", "prefix").dropDuplicates(["key"])
+    rows = store(rows.select("token", "key", "size", "at", "rank").join(unmatched, "token", "left_semi").join(prefixes, "key"))
+    first, last = 2, 32
+    similar = found
+    while True:
+        rows = store(
+            rows.join(similar.withColumn("done", F.lit(True)), "key", "left")
+            .where(F.col("done").isNull() | (F.col("rank") >= first))
+            .drop("done")
+        )
+        if rows.where(F.col("rank") > first).isEmpty():
+            return found
         heads = rows.where(F.col("rank").between(first, last)).select(
             "token", *[F.col(c).alias(f"head_{c}") for c in ("key", "size", "prefix", "at", "rank")]
         )
-        pairs = rows.join(heads, "token").where(_possible()).select("key", "head_key")
-        shared = F.size(F.array_intersect("tokens", "head_tokens"))
-        similar = (
-            pairs.join(texts, "key")
-            .join(texts.select(F.col("key").alias("head_key"), F.col("tokens").alias("head_tokens")), "head_key")
-            .where(_enough(shared, F.size("tokens"), F.size("head_tokens")))
-            .select("key")
-            .distinct()
-            .checkpoint()
-        )
+        similar = _similar(rows.join(heads, "token").where(_possible()).select("key", "head_key"), sets)
         found = found.unionByName(similar)
-        # A removed line still removes later ones, so it stays where it may be a head.
-        rows = (
-            rows.join(similar.withColumn("done", F.lit(True)), "key", "left")
-            .where(F.col("done").isNull() | (F.col("rank") > last))
-            .drop("done")
-            .checkpoint()
-        )
         first, last = last + 1, last * 32
-    return found
+
+
+def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(key) of the sets that are similar to one they are paired with; ``pairs``: key, head_key."""
+    own = sets.select("key", "tokens").dropDuplicates(["key"])
+    heads = own.select(F.col("key").alias("head_key"), F.col("tokens").alias("head_tokens"))
+    shared = F.size(F.array_intersect("tokens", "head_tokens"))
+    both = pairs.distinct().join(own, "key").join(heads, "head_key")
+    return store(both.where(_enough(shared, F.size("tokens"), F.size("head_tokens"))).select("key").distinct())
+
+
+def _in_reach() -> Column:
+    """Whether the places of a shared token allow a row and its head to be similar.
+
+    What both sets share lies after the token they are joined on, or before it in both prefixes.
+    """
+    left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
+    return _enough(left + F.least(F.col("at"), F.col("head_at")), F.col("size"), F.col("head_size"))
 
 
 def _possible() -> Column:
     """Whether a row and the earlier one it is joined with may be similar, by their prefixes.
 
     Of all tokens that two prefixes share, only the rarest gives the pair.
-    What both sets share lies after the token they are joined on, or before it in both prefixes.
     Of the tokens beyond the prefixes, they share at most as many as the larger rest has.
     """
-    left = F.least(F.col("size") - F.col("at"), F.col("head_size") - F.col("head_at"))
     both = F.array_intersect("prefix", "head_prefix")
     beyond = F.greatest(F.col("size") - F.size("prefix"), F.col("head_size") - F.size("head_prefix"))
     return (
         (F.col("rank") > F.col("head_rank"))
         & (F.col("key") != F.col("head_key"))
         & (F.get(both, F.lit(0)) == F.col("token"))
-        & _enough(left + F.least(F.col("at"), F.col("head_at")), F.col("size"), F.col("head_size"))
+        & _in_reach()
         & _enough(F.size(both) + beyond, F.col("size"), F.col("head_size"))
     )
 
 
-def _store_by_key(texts: DataFrame) -> DataFrame:
-    """The sets of ``texts`` as a table bucketed by ``key``, so that joins on it don't shuffle all sets."""
-    spark = texts.sparkSession
+def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """(key) of the lines that share one of their first tokens with another line."""
+    group = Window.partitionBy("token")
+    return (
+        with_shingles(_first_lines(docs, firsts).select("key", "line"))
+        .select("key", F.sort_array("tokens").alias("tokens"))
+        .select("key", F.explode(F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens")))).alias("token"))
+        .withColumn("others", F.min("key").over(group) != F.max("key").over(group))
+        .where("others")
+        .select("key")
+        .distinct()
+    )
+
+
+def _first_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
+    """The lines of ``docs`` at the places of ``firsts``, and a few others, with their ``key``."""
+    lines = _lines(docs).select("doc", "line_no", F.xxhash64("line").alias("key"), "line")
+    return rows_with_keys(lines, F.xxhash64("doc", "line_no"), firsts.select(F.xxhash64("doc", "line_no")))
+
+
+def _store_by_key(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """(key, place, tokens) of ``suspects``, as a table bucketed by ``key``, so that joins on it don't shuffle all sets."""
+    spark = docs.sparkSession
     parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_sets_{uuid4().hex}"
     path = f"{ensure_checkpoint_dir(spark)}/{name}"
-    stored = with_shingles(texts.repartition(parts, "key")).write.bucketBy(parts, "key").option("path", path)
+    at = suspects.select("key", F.struct("doc_id", "doc", "line_no").alias("place")).repartition(parts, "key")
+    lines = _first_lines(docs, suspects).repartition(parts, "key").join(at, "key")
+    exact = lines.where((F.col("doc") == F.col("place.doc")) & (F.col("line_no") == F.col("place.line_no")))
+    stored = with_shingles(exact.select("key", "place", "line")).write.bucketBy(parts, "key").option("path", path)
     stored.saveAsTable(name)
     return spark.table(name)
 
@@ -179,42 +213,23 @@ def judge_lines(docs: DataFrame) -> DataFrame:
     one document, so repeated rows don't remove each other's lines; a NULL doc_id comes first.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-
-    keyed = _lines(docs).select("doc_id", "doc", "line_no", F.xxhash64("line").alias("key"), "line")
-    lines = (
-        with_shingles(keyed)
-        .withColumn("tokens", F.sort_array("tokens"))
-        .select("doc_id", "doc", "line_no", "key", F.slice("tokens", F.lit(1), _prefix_size(F.size("tokens"))).alias("prefix"))
-        .checkpoint()
-    )
-    firsts = (
-        lines.where(F.size("prefix") > 0)
-        .groupBy("key")
-        .agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("place"), F.first("prefix").alias("prefix"))
-        .checkpoint()
-    )
-    shared = (
-        firsts.select("key", F.explode("prefix").alias("token"))
-        .withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("token")))
-        .where("n > 1")
-        .select("key")
-        .distinct()
-    )
-    suspects = firsts.select("key", "place").join(shared, "key").checkpoint()
-    at = suspects.select("key", "place", F.col("place.doc").alias("doc"), F.col("place.line_no").alias("line_no"))
-    texts = _lines(docs).join(at, ["doc", "line_no"]).select("key", "place", "line")
-    sets = _store_by_key(texts)
-    matched = later_matches(sets).withColumn("matched", F.lit(True))
-    removed = firsts.select("key", "place").join(matched, "key", "left")
-    later = F.struct("doc_id", "doc", "line_no") > F.col("place")
-    judged = lines.drop("prefix").join(removed, "key", "left").select(
-        "doc_id", "doc", "line_no", F.coalesce(F.col("matched") | later, F.lit(False)).alias("removed")
-    )
-    return (
-        judged.groupBy("doc_id", "doc")
-        .agg(F.sort_array(F.collect_set(F.struct("line_no", "removed"))).alias("lines"))
-        .select("doc_id", "doc", F.col("lines.removed").alias("removed"))
+    has_words = F.col("line").rlike(r"[^\x20\x09-\x0D]")
+    firsts = store(
+        _lines(docs)
+        .where(has_words)
+        .groupBy(F.xxhash64("line").alias("key"))
+        .agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("place"))
+        .select("key", "place.*")
     )
+    suspects = store(firsts.join(_suspects(docs, firsts), "key"))
+    matched = later_matches(_store_by_key(docs, suspects))
+    kept = firsts.join(matched, "key", "left_anti").groupBy("doc").agg(F.collect_set("line_no").alias("kept"))
+    lines = F.split(F.coalesce("text", F.lit("")), "\n")
+    worded = F.transform(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    every = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), worded.alias("worded")).distinct()
+    stays = F.coalesce("kept", F.array().cast("array<int>"))
+    removed = F.transform("worded", lambda w, i: w & ~F.array_contains(stays, i))
+    return every.join(kept, "doc", "left").select("doc_id", "doc", removed.alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:

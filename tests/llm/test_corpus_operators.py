@@ -1,6 +1,7 @@
 """Corpus operators on small tables that the tests make up, odd rows included."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -83,6 +84,20 @@ def test_short_and_unspaced_lines_are_removed_as_copies(spark):
     assert got == {0: [False] * 6, 1: [True, True, False, True, True, True, False, True]}
 
 
+def test_lines_without_a_partner_are_not_stored_whole(spark):
+    lines = [" ".join(f"word{n}" for n in range(60 * k, 60 * k + 60)) for k in range(4000)]
+    texts = ["\n".join(lines[k : k + 4]) for k in range(0, 4000, 4)]
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).parent
+
+    def stored():
+        return sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+
+    before = stored()
+    judged = line_dedup.judge_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"))
+    assert judged.where(F.array_contains("removed", True)).isEmpty()
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 def test_one_near_duplicate_stays(docs):
     kept = near_duplicates.keep_one_of_each(docs)
     assert kept.columns == docs.columns
