@@ -6,9 +6,11 @@ weighted Jaccard similarity. Ten bands of four samples each put similar texts in
 buckets. Texts that share a bucket are then compared by their real weighted Jaccard similarity,
 and linked from 0.8 up. Classes are the connected components of those links.
 
-A bucket never emits all of its pairs. Its texts are first compared with one of them, which links
-a group of near copies at once. Where a bucket still holds texts of different classes, more and
-more of its texts, at last all, are compared with those of other classes.
+A bucket doesn't emit all of its pairs. Its texts are first compared with one of them, which links
+a group of near copies at once. Where a bucket still holds texts of different classes, most of them
+share too few shingles with any other class to be similar to one of its texts, and are done. The
+others are compared with the text that shares most, then with more and more, at last all, of those
+of other classes.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.word_hashes import mix, runs, word_hashes
 from starmart.operators.components import connected_components
-from starmart.session import ensure_checkpoint_dir, store
+from starmart.session import ensure_checkpoint_dir, store, store_result
 from starmart.sources.tables import read_table
 
 SHINGLE = 5
@@ -175,9 +177,9 @@ def _similar(pairs: DataFrame, with_text: Callable[[DataFrame], DataFrame], fact
     the head's text go to several tasks if there are many to compare.
     """
     parts = F.ceil(F.col("n") / COMPARED_TOGETHER).cast("int")
-    heads = pairs.groupBy("head").agg(F.count(F.lit(1)).alias("n")).select("head", parts.alias("parts")).checkpoint()
+    heads = store(pairs.groupBy("head").agg(F.count(F.lit(1)).alias("n")).select("head", parts.alias("parts")))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    wanted = (
+    wanted = store(
         pairs.join(heads, "head")
         .select("head", "node", part.cast("int").alias("part"), F.lit(1).alias("turn"))
         .unionByName(
@@ -188,7 +190,6 @@ def _similar(pairs: DataFrame, with_text: Callable[[DataFrame], DataFrame], fact
                 F.lit(0).alias("turn"),
             )
         )
-        .checkpoint()
     )
     ordered = (
         with_text(wanted)
@@ -197,32 +198,87 @@ def _similar(pairs: DataFrame, with_text: Callable[[DataFrame], DataFrame], fact
         .sortWithinPartitions("head", "part", "turn")
         .select("head", "node", "text")
     )
-    return ordered.mapInArrow(_compare(factors), "a bigint, b bigint").checkpoint()
+    return store(ordered.mapInArrow(_compare(factors), "a bigint, b bigint"))
+
+
+def _weigh(factors: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A row for each shingle of each text."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, ends in runs(batch.column("text")):
+                shingles, counts, starts = shingle_sets(data, ends)
+                owner = pa.array(np.repeat(np.arange(first, first + len(starts) - 1), np.diff(starts)))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column("node").take(owner),
+                        batch.column("class").take(owner),
+                        pa.array(shingles.view(np.int64)),
+                        pa.array(counts * factors[_bucket(shingles)]),
+                    ],
+                    ["node", "class", "shingle", "weight"],
+                )
+
+    return weigh
+
+
+def _undecided(rows: DataFrame, texts: DataFrame, factors: np.ndarray) -> DataFrame:
+    """Those of ``rows`` (key, node, class, ...) whose text may be similar to one of another class in its bucket.
+
+    ``center`` is the text of the bucket that shares most of its weight with other classes. What a
+    text has in common with another class is at most the weight of its shingles that stand in two
+    classes or more, and its partner weighs no less than that or than the lightest text of the bucket.
+    """
+    weighed = rows.select("node", "class").distinct().join(texts, "node").select("node", "class", "text")
+    shingles = store(weighed.mapInArrow(_weigh(factors), "node bigint, class bigint, shingle bigint, weight double"))
+    common = shingles.groupBy("shingle").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo != hi")
+    weight = F.when(F.col("lo").isNotNull(), F.col("weight")).otherwise(0.0)
+    masses = shingles.join(common, "shingle", "left").groupBy("node").agg(F.sum("weight").alias("mass"), F.sum(weight).alias("shared"))
+    known = store(rows.join(masses, "node"))
+    partner = F.greatest("shared", "lightest")
+    able = F.col("shared") >= SIMILARITY * (F.col("mass") + partner - F.col("shared")) - 1e-6
+    left = store(known.join(known.groupBy("key").agg(F.min("mass").alias("lightest")), "key").where(able))
+    mixed = left.groupBy("key").agg(
+        F.min("class").alias("lo"), F.max("class").alias("hi"), F.max_by("node", F.struct(F.col("shared") / F.col("mass"), "node")).alias("center")
+    )
+    return store(left.select(*rows.columns).join(mixed.where("lo != hi").select("key", "center"), "key"))
 
 
 def _link(buckets: DataFrame, with_text: Callable[[DataFrame], DataFrame], factors: np.ndarray) -> DataFrame:
     """(id, component) of the texts that have a similar one. ``buckets``: (key, node)."""
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1").checkpoint()
-    members = buckets.join(shared, "key").checkpoint()
+    shared = store(buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("node").alias("head")).where("n > 1"))
+    members = store(buckets.join(shared, "key"))
     links = _similar(members.where("node != head").select("head", "node").distinct(), with_text, factors)
     classes = store(connected_components(links, "a", "b"))
-    open_rows = members.where("n > 2").select("key", "node", "n")
-    done, share = 0, 2
-    while True:
-        labelled = open_rows.join(classes, F.col("node") == F.col("id"), "left").select(
-            "key", "node", "n", F.coalesce("component", "node").alias("class")
-        )
-        mixed = labelled.groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo != hi").select("key")
-        rows = store(labelled.join(store(mixed), "key").where(F.col("n") > done))
-        if rows.isEmpty():
-            return classes
-        place = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) / F.lit(float(1 << 30)) * F.col("n")
-        heads = rows.where((place >= done) & (place < share)).select("key", F.col("node").alias("head"), F.col("class").alias("other"))
-        pairs = rows.join(heads.checkpoint(), "key").where("class != other").select("head", "node").distinct().checkpoint()
-        links = links.unionByName(_similar(pairs, with_text, factors))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        """``rows`` of the buckets that hold several classes, with the ``class`` of each text."""
+        named = rows.join(classes, F.col("node") == F.col("id"), "left").withColumn("class", F.coalesce("component", "node")).drop("id", "component")
+        mixed = named.groupBy("key").agg(F.min("class").alias("lo"), F.max("class").alias("hi")).where("lo != hi").select("key")
+        return store(named.join(mixed, "key"))
+
+    rows = labelled(members.where("n > 2").select("key", "node", "n"))
+    keys = rows.groupBy("node").agg(F.collect_set("key").alias("keys"))
+    rows = store(rows.join(keys, "node"))
+    texts = store(with_text(rows.select("node").distinct()).select("node", "text"))
+    done, share = 0, 0
+    while not rows.isEmpty():
+        rows = _undecided(rows, texts, factors)
+        if share:
+            # Nodes are hashes, so their order is a random one. A pair is compared in one of its buckets.
+            place = (F.col("node") / F.lit(2.0**64) + 0.5) * F.col("n")
+            heads = rows.where((place >= done) & (place < share)).select(
+                "key", F.col("node").alias("head"), F.col("class").alias("other"), F.col("keys").alias("head_keys")
+            )
+            once = (F.col("node") > F.col("head")) & (F.array_min(F.array_intersect("keys", "head_keys")) == F.col("key"))
+            pairs = rows.join(heads, "key").where((F.col("class") != F.col("other")) & once).select("head", "node")
+        else:
+            pairs = rows.where("node != center").select(F.col("center").alias("head"), "node").distinct()
+        links = links.unionByName(_similar(store(pairs), lambda wanted: wanted.join(texts, "node"), factors))
         classes = store(connected_components(links, "a", "b"))
-        open_rows = rows.select("key", "node", "n")
-        done, share = share, share * 4
+        done, share = share, max(8, share * 16)
+        rows = labelled(rows.where(F.col("n") > done).select("key", "node", "n", "keys"))
+    return classes
 
 
 def classes(docs: DataFrame) -> DataFrame:
@@ -235,12 +291,11 @@ def classes(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     keyed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("node"), "text")
     factors = bucket_weights(docs)
-    signed = keyed.mapInArrow(_sign(factors), "doc_id bigint, node bigint, bands array<bigint>").checkpoint()
-    nodes = (
+    signed = store(keyed.mapInArrow(_sign(factors), "doc_id bigint, node bigint, bands array<bigint>"))
+    nodes = store(
         signed.where(F.size("bands") > 0)
         .groupBy("node")
         .agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
-        .checkpoint()
     )
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "value")).select(
         F.xxhash64("band", "value").alias("key"), "node"
@@ -252,7 +307,7 @@ def classes(docs: DataFrame) -> DataFrame:
         texts = keyed.withColumnRenamed("node", "text_node")
         return one.join(texts, (F.col("node") == F.col("text_node")) & F.col("of").eqNullSafe(F.col("doc_id")))
 
-    linked = _link(buckets.checkpoint(), with_text, factors)
+    linked = store_result(lambda: _link(buckets, with_text, factors))
     named = signed.join(linked, F.col("node") == F.col("id"), "left").select(
         "doc_id", "node", F.when(F.size("bands") > 0, F.coalesce("component", "node")).alias("class")
     ).checkpoint()

@@ -105,6 +105,59 @@ def test_one_near_duplicate_stays(docs):
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6]
 
 
+def _variants(n, changed):
+    """``n`` made-up copies of one text with up to ``changed`` words replaced."""
+    draw, base, texts = np.random.RandomState(8), words(150, 9), []
+    for k in range(n):
+        text = list(base)
+        for i in draw.choice(150, 1 + k % changed, replace=False):
+            text[i] = f"{text[i]}{k}"
+        texts.append(" ".join(text))
+    return texts
+
+
+def _shingles(text):
+    w = text.split()
+    return {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+
+
+def test_classes_join_nearly_all_similar_texts(spark):
+    texts = _variants(200, 12)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r["doc_id"]: r["class_id"] for r in near_duplicates.classes(docs).collect()}
+    sets = [_shingles(t) for t in texts]
+    # The margin is for rare shingles, which weigh more.
+    similar = [(a, b) for a in range(200) for b in range(a) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.82]
+    assert len(similar) > 200
+    assert sum(got[a] == got[b] for a, b in similar) >= 0.9 * len(similar)
+
+
+def test_texts_that_share_too_little_are_not_compared_in_pairs(spark, monkeypatch):
+    # No two are similar, but most share a bucket.
+    texts = [t for k, t in enumerate(_variants(1000, 10)) if k % 10 == 9]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    compared, similar = [], near_duplicates._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    assert near_duplicates.classes(docs).select("class_id").distinct().count() == len(texts)
+    assert sum(compared) < 5 * len(texts)
+
+
+@pytest.mark.parametrize("operator", [near_duplicates.classes])
+def test_working_tables_are_removed(spark, operator):
+    folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    docs = spark.createDataFrame(list(enumerate(_variants(50, 12))), "doc_id bigint, text string")
+    before, tables = set(folder.iterdir()), spark.catalog.listTables()
+    judged = operator(docs)
+    stored = [p for p in set(folder.iterdir()) - before if not p.name.startswith("rdd-")]
+    assert len(stored) <= 3 and spark.catalog.listTables() == tables
+    assert judged.count() == 50
+
+
 def test_passages_are_found_whole(spark, docs):
     item = " ".join(words(120, 1)[20:35]).upper()
     items = spark.createDataFrame([(7, item), (8, None), (9, "")], "item_id bigint, text string")
