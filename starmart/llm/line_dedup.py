@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.expressions import let, words
 from starmart.operators.lookup import rows_with_keys
-from starmart.session import ensure_checkpoint_dir, store
+from starmart.session import ensure_checkpoint_dir, new_table_path, store, store_result
 from starmart.sources.tables import read_table
 
 SHINGLE = 5
@@ -192,17 +192,17 @@ def _first_lines(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     return rows_with_keys(lines, F.xxhash64("doc", "line_no"), firsts.select(F.xxhash64("doc", "line_no")))
 
 
-def _store_by_key(docs: DataFrame, suspects: DataFrame) -> DataFrame:
-    """(key, place, tokens) of ``suspects``, as a table bucketed by ``key``, so that joins on it don't shuffle all sets."""
+def _store_by_key(docs: DataFrame, suspects: DataFrame) -> str:
+    """The name of a table with (key, place, tokens) of ``suspects``, bucketed by ``key``, so that joins on it don't shuffle all sets."""
     spark = docs.sparkSession
     parts, name = int(spark.conf.get("spark.sql.shuffle.partitions")), f"line_sets_{uuid4().hex}"
-    path = f"{ensure_checkpoint_dir(spark)}/{name}"
+    path = new_table_path(spark, name)
     at = suspects.select("key", F.struct("doc_id", "doc", "line_no").alias("place")).repartition(parts, "key")
     lines = _first_lines(docs, suspects).repartition(parts, "key").join(at, "key")
     exact = lines.where((F.col("doc") == F.col("place.doc")) & (F.col("line_no") == F.col("place.line_no")))
     stored = with_shingles(exact.select("key", "place", "line")).write.bucketBy(parts, "key").option("path", path)
     stored.saveAsTable(name)
-    return spark.table(name)
+    return name
 
 
 def judge_lines(docs: DataFrame) -> DataFrame:
@@ -221,8 +221,14 @@ def judge_lines(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "doc", "line_no")).alias("place"))
         .select("key", "place.*")
     )
-    suspects = store(firsts.join(_suspects(docs, firsts), "key"))
-    matched = later_matches(_store_by_key(docs, suspects))
+    tables = []
+
+    def repeated() -> DataFrame:
+        tables.append(_store_by_key(docs, store(firsts.join(_suspects(docs, firsts), "key"))))
+        return later_matches(docs.sparkSession.table(tables[0]))
+
+    matched = store_result(repeated)
+    docs.sparkSession.sql(f"DROP TABLE {tables[0]}")
     kept = firsts.join(matched, "key", "left_anti").groupBy("doc").agg(F.collect_set("line_no").alias("kept"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     worded = F.transform(lines, lambda line: line.rlike(r"[^\x20\x09-\x0D]"))

@@ -147,7 +147,7 @@ def test_texts_that_share_too_little_are_not_compared_in_pairs(spark, monkeypatc
     assert sum(compared) < 5 * len(texts)
 
 
-@pytest.mark.parametrize("operator", [near_duplicates.classes])
+@pytest.mark.parametrize("operator", [line_dedup.judge_lines, near_duplicates.classes])
 def test_working_tables_are_removed(spark, operator):
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
     docs = spark.createDataFrame(list(enumerate(_variants(50, 12))), "doc_id bigint, text string")
